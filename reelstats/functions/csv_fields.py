@@ -75,3 +75,17 @@ def to_rating(value: Column) -> Column:
 def strip_outer_quotes(value: Column) -> Column:
     """Remove one leading and one trailing double quote, each if present."""
     return F.regexp_replace(value, r'\A"|"\z', "")
+
+
+def legacy_title_field(line: Column) -> Column:
+    """The second field of a movie line as written (doubled quotes kept),
+    minus one leading and one trailing quote: how the id-grouped popularity
+    job of the original delivery read titles."""
+    return strip_outer_quotes(raw_field(strip_cr(line), 3, 2))
+
+
+def legacy_title_tail(line: Column) -> Column:
+    """Everything after the first comma of a movie line (genres included),
+    minus one leading and one trailing quote: how the id-grouped top-rated
+    job of the original delivery read titles."""
+    return strip_outer_quotes(F.split(strip_cr(line), ",", 2).getItem(1))

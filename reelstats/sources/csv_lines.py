@@ -216,29 +216,38 @@ def validate_rating_files(lines: DataFrame) -> DataFrame:
     )
 
 
+TITLE_CLEAN = "clean"
+TITLE_RAW_FIELD = "raw_field"
+TITLE_RAW_TAIL = "raw_tail"
+
+
+def title_reading(reading: str) -> Column:
+    """The title column for a title reading: the parsed CSV value (clean) or
+    one of the two legacy raw readings of the movie line."""
+    if reading == TITLE_CLEAN:
+        return F.col("title")
+    if reading == TITLE_RAW_FIELD:
+        return C.legacy_title_field(F.col("line"))
+    if reading == TITLE_RAW_TAIL:
+        return C.legacy_title_tail(F.col("line"))
+    raise ValueError(f"unknown title reading {reading!r}")
+
+
 def film_titles_raw_field(lines: DataFrame, header: str = HEADER_MATCH) -> DataFrame:
     """Valid movie lines with the second field as written (doubled quotes
-    kept), minus one leading and one trailing quote: the legacy title reading
-    of the id-grouped popularity job."""
-    classified = classify_film_lines(lines, header).where(F.col("kind") == VALID)
-    text = C.strip_cr(F.col("line"))
-    return classified.select(
-        "file",
-        "line_no",
-        "movie_id",
-        C.strip_outer_quotes(C.raw_field(text, _FILM_FIELDS, 2)).alias("title_raw"),
+    kept), minus one leading and one trailing quote."""
+    return (
+        classify_film_lines(lines, header)
+        .where(F.col("kind") == VALID)
+        .select("file", "line_no", "movie_id", title_reading(TITLE_RAW_FIELD).alias("title_raw"))
     )
 
 
 def film_titles_raw_tail(lines: DataFrame, header: str = HEADER_MATCH) -> DataFrame:
     """Valid movie lines with everything after the first comma (genres
-    included), minus one leading and one trailing quote: the legacy title
-    reading of the id-grouped top-rated job."""
-    classified = classify_film_lines(lines, header).where(F.col("kind") == VALID)
-    text = C.strip_cr(F.col("line"))
-    return classified.select(
-        "file",
-        "line_no",
-        "movie_id",
-        C.strip_outer_quotes(F.split(text, ",", 2).getItem(1)).alias("title_tail"),
+    included), minus one leading and one trailing quote."""
+    return (
+        classify_film_lines(lines, header)
+        .where(F.col("kind") == VALID)
+        .select("file", "line_no", "movie_id", title_reading(TITLE_RAW_TAIL).alias("title_tail"))
     )
