@@ -51,20 +51,42 @@ def read_csv_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     is the text without its newline; a carriage return before the newline is
     kept so it can be judged (and quarantined) as delivered.
     """
-    raw = (
-        spark.read.option("lineSep", "\n")
-        .text(path)
-        .select(
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_name").alias("file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_row"),
-            F.col("value").alias("line"),
-        )
+    return number_lines(with_split_columns(spark.read.option("lineSep", "\n").text(path)))
+
+
+def with_split_columns(text: DataFrame) -> DataFrame:
+    """Add the file path, name and split start to a text DataFrame (from
+    `spark.read.text` or `spark.readStream.text`)."""
+    return text.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
     )
-    # Row ids are consecutive within a task, and each split of a file is read
-    # contiguously by one task, so a line's number is the lines of the file's
-    # earlier splits plus its position within its split.
+
+
+# The per-split offsets table is broadcast to the scan tasks when it has at
+# most this many rows (a few tens of MB); beyond that the lines are joined to
+# it by a shuffle on (file, split), whose keys are all of bounded size.
+MAX_BROADCAST_SPLITS = 200_000
+
+
+def _split_bound(text: DataFrame) -> int:
+    """Upper bound on the number of file splits a scan reads: every split
+    either starts a file or starts a scan partition."""
+    return len(text.inputFiles()) + text.rdd.getNumPartitions()
+
+
+def number_lines(text: DataFrame) -> DataFrame:
+    """(file, line_no, line) from a static text DataFrame with split columns.
+
+    Row ids are consecutive within a task, and each split of a file is read
+    contiguously by one task, so a line's number is the count of lines in the
+    file's earlier splits plus its position within its split. Only the small
+    per-split table (one row per split) is windowed; the lines never leave
+    their scan task except through a join with it.
+    """
+    raw = text.withColumn("_row", F.monotonically_increasing_id())
     splits = raw.groupBy("_path", "_block").agg(
         F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_rows")
     )
@@ -77,6 +99,8 @@ def read_csv_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         "_first_row",
         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
     )
+    if _split_bound(text) <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
     return raw.join(offsets, ["_path", "_block"]).select(
         "file",
         (F.col("_before") + F.col("_row") - F.col("_first_row") + 1).alias("line_no"),

@@ -29,6 +29,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(_fs(spark, path).exists(_path(spark, path)))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    return bool(_fs(spark, path).getFileStatus(_path(spark, path)).isDirectory())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder."""
     statuses = _fs(spark, folder).listStatus(_path(spark, folder))
