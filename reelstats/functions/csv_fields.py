@@ -36,7 +36,7 @@ FIRST_FIELD = rf"\A({FIELD})(?:,|\z)"
 
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def has_fields(line: Column, n_fields: int) -> Column:
@@ -56,6 +56,28 @@ def unquote(field: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(field, r'\A"|"\z', ""), '""', '"')
 
 
+def split_fields(line: Column, n_fields: int) -> tuple[Column, list[Column]]:
+    """(well formed, field values) of a line that should have `n_fields`.
+
+    Lines without any quote, the vast majority, take a fast path: a plain
+    split at commas, no regular expression. Lines with quotes go through the
+    full field grammar.
+    """
+    quoted = line.contains('"')
+    plain = F.split(line, ",", -1)
+    shaped = F.when(quoted, has_fields(line, n_fields)).otherwise(F.size(plain) == n_fields)
+    values = [
+        F.when(quoted, unquote(raw_field(line, n_fields, i))).otherwise(F.get(plain, i - 1))
+        for i in range(1, n_fields + 1)
+    ]
+    return shaped, values
+
+
+def first_value(line: Column) -> Column:
+    """Value of the first field, with the same fast path for unquoted lines."""
+    return F.when(line.contains('"'), first_field(line)).otherwise(F.substring_index(line, ",", 1))
+
+
 def first_field(line: Column) -> Column:
     """Value of the first field ('' when the line does not start with one)."""
     return unquote(F.regexp_extract(line, FIRST_FIELD, 1))

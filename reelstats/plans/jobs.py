@@ -4,7 +4,8 @@ A job reads the movie and rating CSV files, judges every line once, keeps
 malformed lines in quarantine tables (with file and line number), ranks the
 valid rows, and writes:
 
-    <out>/quarantine/films, <out>/quarantine/ratings   Parquet (file, line_no, line)
+    <out>/films/quarantine, <out>/ratings/quarantine   Parquet (file, line_no, line)
+    <out>/films/judged, <out>/ratings/judged           parsed lines by kind
     <out>/rejected                                     rows whose title cannot be TSV
     <out>/unsorted/                                    TSV result folder, parallel parts
     <out>/sorted.tsv                                   one TSV file in result order
@@ -23,27 +24,13 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats import schemas
 from reelstats.operators import rankings
 from reelstats.sources import csv_lines, storage, tsv
 
 SORTED_FILE = "sorted.tsv"
 
 
-def _judge_and_store(classified: DataFrame, keep: list[str], folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write judged lines once, split by kind; return (valid rows, quarantine)."""
-    spark = classified.sparkSession
-    stored = classified.select(
-        *keep,
-        F.when(F.col("kind") == csv_lines.MALFORMED, F.col("line")).alias("line"),
-        "kind",
-    )
-    stored.write.partitionBy("kind").parquet(posixpath.join(folder, "judged"))
-    judged = spark.read.parquet(posixpath.join(folder, "judged"))
-    valid = judged.where(F.col("kind") == csv_lines.VALID).select(*keep)
-    quarantine = judged.where(F.col("kind") == csv_lines.MALFORMED).select("file", "line_no", "line")
-    return valid, quarantine
-
-
 def ranking_job(
     spark: SparkSession,
     movies_path: str,
@@ -70,19 +57,15 @@ def ranking_job(
     film_judged = csv_lines.classify_film_lines(
         csv_lines.read_csv_lines(spark, movies_path), csv_lines.HEADER_MATCH
     ).withColumn("title", F.when(F.col("kind") == csv_lines.VALID, csv_lines.title_reading(title)))
-    films, film_quarantine = _judge_and_store(
-        film_judged, ["file", "line_no", "movie_id", "title", "genres"], posixpath.join(staging, "films")
+    films, _ = csv_lines.store_judged(
+        film_judged, list(schemas.FILM_ROWS.fieldNames()), posixpath.join(staging, "films")
     )
     rating_judged = csv_lines.classify_rating_lines(
         csv_lines.read_csv_lines(spark, ratings_path), csv_lines.HEADER_MATCH
     )
-    ratings, rating_quarantine = _judge_and_store(
-        rating_judged,
-        ["file", "line_no", "user_id", "movie_id", "rating", "ts"],
-        posixpath.join(staging, "ratings"),
+    ratings, _ = csv_lines.store_judged(
+        rating_judged, list(schemas.RATING_ROWS.fieldNames()), posixpath.join(staging, "ratings")
     )
-    film_quarantine.write.parquet(posixpath.join(staging, "quarantine", "films"))
-    rating_quarantine.write.parquet(posixpath.join(staging, "quarantine", "ratings"))
 
     if kind == tsv.POPULARITY:
         rows = rankings.popularity_rows(films, ratings, by)

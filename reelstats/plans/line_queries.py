@@ -1,6 +1,7 @@
 """Queries over delivered CSV lines (`film_lines`, `rating_lines` tables, or
 files read with `read_csv_lines`): parsing, quarantine, file validation and
-the legacy raw title readings.
+the legacy raw title readings. Parsing writes its valid rows and its
+quarantine table under a fresh folder of the shared work root.
 
 Beside each query is SQL stating the same rows over views named `film_lines`
 and `rating_lines`, written for DuckDB (RE2 regular expressions); the tests
@@ -11,32 +12,45 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.sources import csv_lines
+from reelstats import schemas
+from reelstats.sources import csv_lines, storage
 from reelstats.sources.parquet import film_lines, rating_lines
 
 
+def _judged(spark: SparkSession, lines: DataFrame, table: str, header: str) -> tuple[DataFrame, DataFrame]:
+    """Parse once, store valid rows and the quarantine under a fresh folder."""
+    folder = storage.fresh_work_dir(spark, f"parse-{table}")
+    if table == "films":
+        classified = csv_lines.classify_film_lines(lines, header)
+        keep = list(schemas.FILM_ROWS.fieldNames())
+    else:
+        classified = csv_lines.classify_rating_lines(lines, header)
+        keep = list(schemas.RATING_ROWS.fieldNames())
+    return csv_lines.store_judged(classified, keep, folder)
+
+
 def parse_film_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return csv_lines.film_rows(film_lines(spark, tables_dir), csv_lines.HEADER_MATCH)
+    return _judged(spark, film_lines(spark, tables_dir), "films", csv_lines.HEADER_MATCH)[0]
 
 
 def parse_film_lines_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return csv_lines.film_rows(film_lines(spark, tables_dir), csv_lines.HEADER_FIRST)
+    return _judged(spark, film_lines(spark, tables_dir), "films", csv_lines.HEADER_FIRST)[0]
 
 
 def parse_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return csv_lines.rating_rows(rating_lines(spark, tables_dir), csv_lines.HEADER_MATCH)
+    return _judged(spark, rating_lines(spark, tables_dir), "ratings", csv_lines.HEADER_MATCH)[0]
 
 
 def parse_rating_lines_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return csv_lines.rating_rows(rating_lines(spark, tables_dir), csv_lines.HEADER_FIRST)
+    return _judged(spark, rating_lines(spark, tables_dir), "ratings", csv_lines.HEADER_FIRST)[0]
 
 
 def quarantine_film_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return csv_lines.quarantine_film_lines(film_lines(spark, tables_dir))
+    return _judged(spark, film_lines(spark, tables_dir), "films", csv_lines.HEADER_MATCH)[1]
 
 
 def quarantine_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return csv_lines.quarantine_rating_lines(rating_lines(spark, tables_dir))
+    return _judged(spark, rating_lines(spark, tables_dir), "ratings", csv_lines.HEADER_MATCH)[1]
 
 
 def validate_rating_files(spark: SparkSession, tables_dir: str) -> DataFrame:

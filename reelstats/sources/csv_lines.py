@@ -22,6 +22,8 @@ Two header conventions are supported:
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -113,13 +115,39 @@ def _kind(text: Column, valid: Column, header_name: str, header: str) -> Column:
         kind = F.when(F.col("line_no") == 1, F.lit(FIRST_LINE)).when(text == "", F.lit(BLANK))
     elif header == HEADER_MATCH:
         kind = F.when(text == "", F.lit(BLANK)).when(
-            C.first_field(text) == header_name, F.lit(HEADER)
+            C.first_value(text) == header_name, F.lit(HEADER)
         )
     else:
         raise ValueError(f"header must be {HEADER_MATCH!r} or {HEADER_FIRST!r}, got {header!r}")
     return kind.when(valid, F.lit(VALID)).otherwise(F.lit(MALFORMED))
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread lines that arrive in fewer partitions than the session has
+    cores (a single large file or row group) before parsing them. Large
+    inputs already arrive in many splits and are left as they are, so the
+    extra exchange only ever moves an input smaller than a few splits."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
+def _split(lines: DataFrame, n_fields: int) -> DataFrame:
+    """Lines with their text (one trailing CR removed), shape flag and the
+    values of their `n_fields` fields as strings."""
+    text = spread(lines).select("file", "line_no", "line", C.strip_cr(F.col("line")).alias("_text"))
+    shaped, values = C.split_fields(F.col("_text"), n_fields)
+    return text.select(
+        "file",
+        "line_no",
+        "line",
+        "_text",
+        shaped.alias("_shaped"),
+        *[v.alias(f"_f{i}") for i, v in enumerate(values, start=1)],
+    )
+
+
 def classify_film_lines(lines: DataFrame, header: str = HEADER_MATCH) -> DataFrame:
     """Every movie line with its kind (valid, header, blank, first_line,
     malformed) and, for valid lines, movie_id, title and genres.
@@ -127,18 +155,7 @@ def classify_film_lines(lines: DataFrame, header: str = HEADER_MATCH) -> DataFra
     A valid line has exactly three well-formed fields and an integer id that
     fits 64 bits; an empty title reads as '' and empty genres as null.
     """
-    text = C.strip_cr(F.col("line"))
-    fields = lines.select("file", "line_no", "line", text.alias("_text")).select(
-        "file",
-        "line_no",
-        "line",
-        "_text",
-        C.has_fields(F.col("_text"), _FILM_FIELDS).alias("_shaped"),
-        *[
-            C.unquote(C.raw_field(F.col("_text"), _FILM_FIELDS, i)).alias(f"_f{i}")
-            for i in range(1, _FILM_FIELDS + 1)
-        ],
-    )
+    fields = _split(lines, _FILM_FIELDS)
     movie_id = C.to_long(F.col("_f1"))
     valid = F.col("_shaped") & movie_id.isNotNull()
     return fields.select(
@@ -160,18 +177,7 @@ def classify_rating_lines(lines: DataFrame, header: str = HEADER_MATCH) -> DataF
     fraction, and a timestamp that is empty (null) or an integer. Spaces,
     'NaN' and words make a line malformed.
     """
-    text = C.strip_cr(F.col("line"))
-    fields = lines.select("file", "line_no", "line", text.alias("_text")).select(
-        "file",
-        "line_no",
-        "line",
-        "_text",
-        C.has_fields(F.col("_text"), _RATING_FIELDS).alias("_shaped"),
-        *[
-            C.unquote(C.raw_field(F.col("_text"), _RATING_FIELDS, i)).alias(f"_f{i}")
-            for i in range(1, _RATING_FIELDS + 1)
-        ],
-    )
+    fields = _split(lines, _RATING_FIELDS)
     user_id = C.to_long(F.col("_f1"))
     movie_id = C.to_long(F.col("_f2"))
     rating = C.to_rating(F.col("_f3"))
@@ -214,6 +220,28 @@ def rating_rows(lines: DataFrame, header: str = HEADER_MATCH) -> DataFrame:
     )
 
 
+def store_judged(classified: DataFrame, keep: list[str], folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write judged lines once, split by kind, and write the quarantine as
+    its own table; returns (valid rows with the `keep` columns, quarantine).
+
+    The line text is stored for malformed lines only. Writing is also what
+    keeps the parse in one parallel pass: a filter on `kind` is never pushed
+    back into the scan, and both outputs read their own partition.
+    """
+    spark = classified.sparkSession
+    judged_path = posixpath.join(folder, "judged")
+    classified.select(
+        *keep,
+        F.when(F.col("kind") == MALFORMED, F.col("line")).alias("line"),
+        "kind",
+    ).write.partitionBy("kind").parquet(judged_path)
+    judged = spark.read.parquet(judged_path)
+    valid = judged.where(F.col("kind") == VALID).select(*keep)
+    quarantine_path = posixpath.join(folder, "quarantine")
+    judged.where(F.col("kind") == MALFORMED).select("file", "line_no", "line").write.parquet(quarantine_path)
+    return valid, spark.read.parquet(quarantine_path)
+
+
 def malformed_lines(classified: DataFrame) -> DataFrame:
     """Quarantine rows (file, line_no, line) of a classified line set; the
     line is kept exactly as delivered, carriage return included."""

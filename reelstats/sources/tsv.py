@@ -19,7 +19,6 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats import schemas
 from reelstats.sources import storage
 from reelstats.sources.csv_lines import read_csv_lines
 
@@ -105,15 +104,15 @@ def read_result(spark: SparkSession, path: str, kind: str) -> DataFrame:
     if kind == POPULARITY:
         parts = F.split("value", "\t", 2)
         return text.select(
-            parts.getItem(0).cast(schemas.POPULARITY["review_count"].dataType).alias("review_count"),
-            F.coalesce(parts.getItem(1), F.lit("")).alias("title"),
+            F.get(parts, 0).cast("bigint").alias("review_count"),
+            F.coalesce(F.get(parts, 1), F.lit("")).alias("title"),
         )
     if kind == TOP_RATED:
         parts = F.split("value", "\t")
         return text.select(
-            F.coalesce(parts.getItem(0), F.lit("")).alias("title"),
-            parts.getItem(1).cast("double").alias("avg_rating"),
-            parts.getItem(2).cast("bigint").alias("review_count"),
+            F.coalesce(F.get(parts, 0), F.lit("")).alias("title"),
+            F.get(parts, 1).cast("double").alias("avg_rating"),
+            F.get(parts, 2).cast("bigint").alias("review_count"),
         )
     raise ValueError(f"unknown result kind {kind!r}")
 
@@ -125,15 +124,15 @@ def read_sorted_result(spark: SparkSession, path: str, kind: str) -> DataFrame:
         parts = F.split("line", "\t", 2)
         typed = lines.select(
             "line_no",
-            parts.getItem(0).cast("bigint").alias("review_count"),
-            F.coalesce(parts.getItem(1), F.lit("")).alias("title"),
+            F.get(parts, 0).cast("bigint").alias("review_count"),
+            F.coalesce(F.get(parts, 1), F.lit("")).alias("title"),
         )
     else:
         parts = F.split("line", "\t")
         typed = lines.select(
             "line_no",
-            F.coalesce(parts.getItem(0), F.lit("")).alias("title"),
-            parts.getItem(1).cast("double").alias("avg_rating"),
-            parts.getItem(2).cast("bigint").alias("review_count"),
+            F.coalesce(F.get(parts, 0), F.lit("")).alias("title"),
+            F.get(parts, 1).cast("double").alias("avg_rating"),
+            F.get(parts, 2).cast("bigint").alias("review_count"),
         )
     return typed.orderBy("line_no").drop("line_no")
