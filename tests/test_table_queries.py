@@ -58,18 +58,14 @@ def test_popularity_counts_every_rating_with_an_id(spark, odd_dir):
 
 @pytest.mark.parametrize("by", ["movie", "title"])
 def test_approx_popularity_within_bound(spark, odd_dir, by):
-    exact = {
-        r[1]: r[0]
-        for r in (q.popularity_by_movie if by == "movie" else q.popularity_by_title)(spark, odd_dir)
-        .select("review_count", "title" if by == "title" else "review_count")
-        .collect()
-    } if by == "title" else None
     if by == "movie":
-        exact_rows = q.movie_rating_stats(spark, odd_dir).select("movie_id", "review_count").collect()
-        exact = {r[0]: r[1] for r in exact_rows}
-        est = {r[0]: r[1] for r in q.approx_popularity_by_movie(spark, odd_dir).collect()}
+        exact_rows = q.movie_rating_stats(spark, odd_dir).select("movie_id", "review_count")
+        estimates = q.approx_popularity_by_movie(spark, odd_dir)
     else:
-        est = {r[0]: r[1] for r in q.approx_popularity_by_title(spark, odd_dir).collect()}
+        exact_rows = q.title_rating_stats(spark, odd_dir).select("title", "review_count")
+        estimates = q.approx_popularity_by_title(spark, odd_dir)
+    exact = {r[0]: r[1] for r in exact_rows.collect()}
+    est = {r[0]: r[1] for r in estimates.collect()}
     assert set(est) == set(exact)
     for key, count in exact.items():
         assert abs(est[key] - count) <= 0.02 * count
