@@ -21,6 +21,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from reelstats import schemas
 from reelstats.operators import rankings
@@ -28,11 +29,9 @@ from reelstats.operators.stats import title_by_movie
 from reelstats.sources import storage
 from reelstats.streaming import batch_log
 
-MOVIE_TOTALS = schemas.StructType(schemas.MOVIE_STATS.fields[:4])
-TITLE_COUNTS = schemas.StructType(
-    [schemas.StructField("title", schemas.StringType()), schemas.StructField("review_count", schemas.LongType())]
-)
-PUBLISHED = schemas.StructType([schemas.MOVIE_STATS["movie_id"], *schemas.TOP_RATED.fields])
+MOVIE_TOTALS = StructType(schemas.MOVIE_STATS.fields[:4])
+TITLE_COUNTS = StructType([StructField("title", StringType()), StructField("review_count", LongType())])
+PUBLISHED = StructType([schemas.MOVIE_STATS["movie_id"], *schemas.TOP_RATED.fields])
 
 
 def read_ratings_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
