@@ -69,9 +69,11 @@ def title_stats(films: DataFrame, ratings: DataFrame) -> DataFrame:
     catalogue = films.where(F.col("movie_id").isNotNull()).select(
         "movie_id", F.coalesce("title", F.lit("")).alias("title")
     )
+    # The catalogue streams through the join and the per-id totals (one row
+    # per id) are the side a sort-merge join buffers, so an id repeated on
+    # many catalogue rows never piles up in one task's buffer.
     return (
-        movie_stats(ratings)
-        .join(catalogue, "movie_id", "inner")
+        catalogue.join(movie_stats(ratings), "movie_id", "inner")
         .groupBy("title")
         .agg(
             F.sum("review_count").alias("review_count"),
