@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from reelstats.llm.components import connected_components
 from reelstats.llm.tables import WorkTables
-from reelstats.llm.words import BLOCK_DOCUMENTS, Words, mix, window_hashes, word_blocks
+from reelstats.llm.words import BLOCK_DOCUMENTS, LOWER, Words, mix, window_hashes, word_blocks
 
 #: MinHash samples in a band, and bands: two sets that overlap by 0.8 share a band in all but 2 of a million cases.
 BAND_ROWS, BANDS = 4, 28
@@ -101,7 +101,7 @@ def most_different_bits(similarity: float) -> int:
 def _signatures(size: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in word_blocks(batch["text"], lower=True):
+            for words in word_blocks(batch["text"], LOWER):
                 shingles, bounds = shingle_sets(words, size)
                 counts = np.diff(bounds)
                 some = counts > 0
@@ -130,7 +130,7 @@ def _signatures(size: int):
 def _full_sets(size: int):
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in word_blocks(batch["text"], lower=True):
+            for words in word_blocks(batch["text"], LOWER):
                 shingles, bounds = shingle_sets(words, size)
                 wanted = batch["set_key"].to_numpy()[words.first : words.first + words.documents]
                 found = np.flatnonzero(_set_keys(shingles, bounds).view(np.int64) == wanted)

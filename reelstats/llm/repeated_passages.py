@@ -21,8 +21,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from reelstats.llm.words import Words, mix, window_hashes, word_blocks
+from reelstats.llm.words import Words, joined_spans, mix, window_hashes, word_blocks
 
 ROUNDS = 5
 #: Text that is parsed at once, and text whose windows are compared in one group, in bytes.
@@ -231,15 +232,10 @@ def _cut(window: int):
 
 def _joined(words: Words, kept: np.ndarray) -> list[bytes]:
     """Each document's kept words, joined by one space."""
-    starts, lengths = words.starts[kept], (words.ends - words.starts)[kept]
-    ends = np.cumsum(lengths + 1)
-    out = np.full(int(ends[-1]) if len(ends) else 0, 32, np.uint8)
-    begins = ends - lengths - 1
-    source = np.arange(int(lengths.sum())) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
-    out[np.arange(len(source)) + np.repeat(begins - np.cumsum(lengths) + lengths, lengths)] = words.data[source]
-    edges = np.append(0, ends)[np.append(0, np.cumsum(kept))[words.bounds]]
-    data = out.tobytes()
-    return [data[a : max(a, b - 1)] for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)]
+    starts, ends = words.starts[kept], words.ends[kept]
+    data = joined_spans(words.data, starts, ends).tobytes()
+    stops = np.append(0, np.cumsum(ends - starts + 1))[np.append(0, np.cumsum(kept))[words.bounds]].tolist()
+    return [data[a : max(a, b - 1)] for a, b in zip(stops[:-1], stops[1:], strict=True)]
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -266,5 +262,5 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     repeats = repeats.groupBy("doc_id", "text_key").agg(F.collect_list("starts").alias("repeats"))
     repeats = repeats.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
     joined = docs.join(repeats, (own == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left").drop("_id", "_key")
-    schema = docs.schema.add("n_words", "long").add("n_removed", "long")
+    schema = StructType([*docs.schema, StructField("n_words", LongType()), StructField("n_removed", LongType())])
     return joined.mapInArrow(_cut(window), schema)

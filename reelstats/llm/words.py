@@ -20,11 +20,12 @@ BLOCK_BYTES = 1 << 20
 #: Documents in a block, at most.
 BLOCK_DOCUMENTS = 1 << 14
 
-_WHITE = np.zeros(256, bool)
-_WHITE[[32, *range(9, 14)]] = True
-_SAME = np.arange(256, dtype=np.uint8)
-_LOWER = _SAME.copy()
-_LOWER[65:91] += 32
+WHITE = np.zeros(256, bool)
+WHITE[[32, *range(9, 14)]] = True
+#: What bytes count as: A to Z as a to z; and with that, ASCII other than letters and digits as spaces.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+PLAIN = np.array([x if x > 127 or chr(x).isalnum() else 32 for x in LOWER], np.uint8)
 _BASE = 0x9E3779B97F4A7C1B
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -61,11 +62,12 @@ class Words:
     """The words of documents ``first`` to ``first + len(bounds) - 1`` of a column.
 
     ``bounds[i]:bounds[i + 1]`` are the words of document ``first + i``;
-    ``starts`` and ``ends`` are their places in ``data``.
+    ``starts`` and ``ends`` are their places in ``data``, and ``edges`` the documents'.
     """
 
     first: int
     data: np.ndarray
+    edges: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
@@ -81,11 +83,8 @@ class Words:
         return np.repeat(np.arange(self.documents), np.diff(self.bounds))
 
 
-def word_blocks(texts: pa.Array | pa.ChunkedArray, lower: bool = False, block_bytes: int = BLOCK_BYTES) -> Iterator[Words]:
-    """Every document's words, in blocks of whole documents; a null text has none.
-
-    ``lower`` folds the letters A to Z, and only those, to lower case.
-    """
+def text_blocks(texts: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Whole texts in blocks: the first one's place, the bytes, and each text's bounds in them. A null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.fill_null(texts, "").cast(pa.large_string())
@@ -97,26 +96,43 @@ def word_blocks(texts: pa.Array | pa.ChunkedArray, lower: bool = False, block_by
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1)
         last = min(last, first + BLOCK_DOCUMENTS, len(texts))
-        data = content[offsets[first] : offsets[last]]
-        yield _block(first, _LOWER[data] if lower else data, offsets[first : last + 1] - offsets[first])
+        yield first, content[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
 
 
-def _block(first: int, data: np.ndarray, offsets: np.ndarray) -> Words:
-    if not len(data):
-        none = np.zeros(0, np.int64)
-        return Words(first, data, none, none, np.zeros(len(offsets), np.int64), np.zeros(0, np.uint64))
+def word_blocks(texts: pa.Array | pa.ChunkedArray, table: np.ndarray | None = None, block_bytes: int = BLOCK_BYTES) -> Iterator[Words]:
+    """Every document's words, in blocks of whole documents; a null text has none. ``table`` translates the bytes first."""
+    for first, data, offsets in text_blocks(texts, block_bytes):
+        yield _block(first, data if table is None else table[data], offsets)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each stretch of bytes."""
+    up, down = _powers.to(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * up[:-1], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def joined_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, after: str = " ") -> np.ndarray:
+    """Some stretches of bytes strung together, each followed by one ASCII character."""
+    lengths = ends - starts
+    stops = np.cumsum(lengths)
+    nth = np.arange(int(lengths.sum()))
+    out = np.full(len(nth) + len(lengths), ord(after), np.uint8)
+    out[nth + np.repeat(np.arange(len(lengths)), lengths)] = data[nth + np.repeat(starts - stops + lengths, lengths)]
+    return out
+
+
+def _block(first: int, data: np.ndarray, edges: np.ndarray) -> Words:
     white = np.ones(len(data) + 2, bool)
-    white[1:-1] = _WHITE[data]
+    white[1:-1] = WHITE[data]
     inside = ~white[1:-1]
     edge = np.zeros(len(data) + 1, bool)
-    edge[offsets] = True
+    edge[edges] = True
     starts = np.flatnonzero(inside & (white[:-2] | edge[:-1]))
     ends = np.flatnonzero(inside & (white[2:] | edge[1:])) + 1
-    up, down = _powers.to(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[:-1], out=sums[1:])
-    return Words(first, data, starts, ends, np.searchsorted(starts, offsets), mix((sums[ends] - sums[starts]) * down[starts]))
+    return Words(first, data, edges, starts, ends, np.searchsorted(starts, edges), span_hashes(data, starts, ends))
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
