@@ -120,6 +120,11 @@ GROUPS = "bucket long, ids binary, windows binary"
 REPEATS = "doc_id long, text_key long, starts binary"
 
 
+def _homes(ids: np.ndarray, keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket in which a document's repeats meet; copies under other ids have others."""
+    return mix(keys.view(np.uint64) ^ mix(ids.view(np.uint64))) % np.uint64(buckets)
+
+
 def _ranks(ids: np.ndarray, keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """For each document, its rank by id and then text; rows alike in both share one."""
     order = np.lexsort((keys, ids))
@@ -150,7 +155,7 @@ def _deal_windows(window: int, buckets: int):
                 places = (_ranks(ids, keys, owners) << 40) | (starts - words.bounds[owners])
                 earliest = _first_of_each(mix(symbols) ^ checks, places)
                 known = places != earliest
-                to = np.where(known, mix(keys.view(np.uint64))[owners], symbols) % np.uint64(buckets)
+                to = np.where(known, _homes(ids, keys, buckets)[owners], symbols % np.uint64(buckets))
                 order = np.argsort(to.astype(np.uint32), kind="stable")
                 edges = np.flatnonzero(np.append(True, np.diff(to[order]) != 0))
                 for begin, end in zip(edges, np.append(edges[1:], len(order)), strict=True):
@@ -174,8 +179,8 @@ def _packed(bucket, ids, keys, owners, offsets, known, symbols, checks, rows) ->
     return pa.record_batch({"bucket": [bucket], "ids": [_pack(ids[there], keys[there])], "windows": [windows]})
 
 
-def _find_repeats(groups: pa.Table) -> pa.Table:
-    """The windows of a bucket that occur earlier, for each document."""
+def _find_repeats(groups: pa.Table, buckets: int) -> pa.Table:
+    """The windows of a bucket that occur earlier, by document, packed for the documents' own buckets."""
     ids, keys, owners, offsets, known, names = [], [], [], [], [], []
     documents = 0
     for id_data, data in zip(groups["ids"], groups["windows"], strict=True):
@@ -202,28 +207,44 @@ def _find_repeats(groups: pa.Table) -> pa.Table:
         places = (_ranks(ids, keys, owners[fresh]) << 40) | offsets[fresh]
         repeated[fresh] = places != _first_of_each(names[fresh], places)
     rows = np.flatnonzero(repeated)
-    rows = rows[np.lexsort((offsets[rows], owners[rows]))]
-    heads = np.flatnonzero(np.append(True, np.diff(owners[rows]) != 0))[: len(rows)]
-    parts = [offsets[x].astype(np.int64).tobytes() for x in np.split(rows, heads[1:])] if len(rows) else []
-    owner = owners[rows[heads]]
-    return pa.table({"doc_id": pa.array(ids[owner]), "text_key": pa.array(keys[owner]), "starts": pa.array(parts, pa.binary())})
+    home = _homes(ids, keys, buckets)[owners[rows]]
+    order = np.lexsort((offsets[rows], owners[rows], home))
+    rows, home = rows[order], home[order]
+    packed = []
+    for part in np.split(rows, np.flatnonzero(np.diff(home)) + 1) if len(rows) else ():
+        there, counts = np.unique(owners[part], return_counts=True)
+        packed.append((_pack(ids[there], keys[there], counts), _pack(offsets[part].astype(np.uint32))))
+    heads = home[np.append(True, np.diff(home) != 0)[: len(home)]].astype(np.int64)
+    ids, windows = (pa.array([x[i] for x in packed], pa.binary()) for i in (0, 1))
+    return pa.table({"bucket": pa.array(heads), "ids": ids, "windows": windows})
+
+
+def _gather_repeats(groups: pa.Table) -> pa.Table:
+    """Each document's repeats from all buckets."""
+    ids, keys, counts = np.concatenate([np.frombuffer(x.as_buffer(), np.int64).reshape(3, -1) for x in groups["ids"]], axis=1)
+    starts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in groups["windows"]])
+    ranks = _ranks(ids, keys, np.arange(len(ids)))
+    first = np.unique(ranks, return_index=True)[1]
+    ranks = np.repeat(ranks, counts)
+    parts = np.split(starts[np.argsort(ranks, kind="stable")], np.cumsum(np.bincount(ranks))[:-1])
+    return pa.table({"doc_id": pa.array(ids[first]), "text_key": pa.array(keys[first]), "starts": pa.array([x.tobytes() for x in parts], pa.binary())})
 
 
 def _cut(window: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in word_blocks(batch["text"]):
-                repeats = batch["repeats"][words.first : words.first + words.documents]
+                repeats = batch["_starts"][words.first : words.first + words.documents]
                 covered = np.zeros(len(words.hashes) + 1, np.int32)
-                for i, parts in enumerate(repeats):
-                    for part in parts.values if parts.is_valid else ():
-                        begins = np.frombuffer(part.as_buffer(), np.int64) + words.bounds[i]
+                for i, starts in enumerate(repeats):
+                    if starts.is_valid:
+                        begins = np.frombuffer(starts.as_buffer(), np.uint32) + words.bounds[i]
                         np.add.at(covered, begins, 1)
                         np.add.at(covered, begins + window, -1)
                 gone = np.cumsum(covered[:-1]) > 0
                 removed = np.append(0, np.cumsum(gone))[words.bounds]
                 texts = _joined(words, ~gone)
-                part = batch.slice(words.first, words.documents).drop_columns(["repeats"])
+                part = batch.slice(words.first, words.documents).drop_columns(["_starts"])
                 part = part.set_column(part.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
                 yield part.append_column("n_words", pa.array(np.diff(words.bounds))).append_column("n_removed", pa.array(np.diff(removed)))
 
@@ -258,9 +279,9 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // GROUP_BYTES + 1)
     windows = keyed.mapInArrow(_deal_windows(window, buckets), GROUPS)
-    repeats = windows.groupBy("bucket").applyInArrow(_find_repeats, REPEATS)
-    repeats = repeats.groupBy("doc_id", "text_key").agg(F.collect_list("starts").alias("repeats"))
-    repeats = repeats.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
+    repeats = windows.groupBy("bucket").applyInArrow(lambda table: _find_repeats(table, buckets), GROUPS)
+    repeats = repeats.groupBy("bucket").applyInArrow(_gather_repeats, REPEATS)
+    repeats = repeats.withColumnsRenamed({"doc_id": "_id", "text_key": "_key", "starts": "_starts"})
     joined = docs.join(repeats, (own == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left").drop("_id", "_key")
     schema = StructType([*docs.schema, StructField("n_words", LongType()), StructField("n_removed", LongType())])
     return joined.mapInArrow(_cut(window), schema)
