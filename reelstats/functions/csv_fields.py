@@ -3,8 +3,9 @@ functions so parsing stays in the JVM (whole-stage codegen, no Python rows).
 
 Grammar of a line of n fields: fields separated by commas; a field is either
 quoted (starts and ends with a double quote, a quote inside written as two
-quotes, commas allowed) or plain (no comma and no quote). A line that does
-not match the grammar for its table's field count is malformed: too few or
+quotes, commas allowed) or plain. A plain field may hold quoted stretches, in
+which commas don't split; its quotes belong to the value. A line that does not
+match the grammar for its table's field count is malformed: too few or
 too many fields, or an unbalanced quote. The quantifiers are possessive, so
 matching is linear in the line length and never backtracks through a long
 quoted title.
@@ -16,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
-PLAIN_FIELD = r'[^,"]*+'
+PLAIN_FIELD = r'[^,"]*+(?:"[^"]*+"[^,"]*+)*+'
 FIELD = f"(?:{QUOTED_FIELD}|{PLAIN_FIELD})"
 
 # Whole numbers with an optional minus sign, and unsigned decimals.
@@ -53,7 +54,8 @@ def raw_field(line: Column, n_fields: int, index: int) -> Column:
 def unquote(field: Column) -> Column:
     """Value of a well-formed field: a quoted field loses its outer quotes and
     each doubled quote becomes one; a plain field is returned as is."""
-    return F.regexp_replace(F.regexp_replace(field, r'\A"|"\z', ""), '""', '"')
+    value = F.regexp_replace(F.regexp_replace(field, r'\A"|"\z', ""), '""', '"')
+    return F.when(field.rlike(rf"\A{QUOTED_FIELD}\z"), value).otherwise(field)
 
 
 def split_fields(line: Column, n_fields: int) -> tuple[Column, list[Column]]:

@@ -74,11 +74,13 @@ def repeat_reviews_by_user(ratings: DataFrame) -> DataFrame:
     distinct non-null rating values.
 
     The distinct count is built in two aggregation steps, first per
-    (user, movie, rating) and then per pair, each with map-side combine, so a
-    hot pair is reduced before any shuffle.
+    (user, movie, rating) and then per pair. Nearly all pairs are unique, so
+    rows are dealt out by pair once and both steps work on what is there.
     """
     per_value = (
         ratings.where(F.col("movie_id").isNotNull())
+        .select("user_id", "movie_id", "rating")
+        .repartition("user_id", "movie_id")
         .groupBy("user_id", "movie_id", "rating")
         .agg(F.count(F.lit(1)).alias("n"))
     )

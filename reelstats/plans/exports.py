@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.operators import rankings
 from reelstats.plans.jobs import export_sorted
+from reelstats.plans.table_queries import POPULARITY_BY_TITLE_SQL, TOP_RATED_BY_TITLE_SQL
 from reelstats.sources import storage, tsv
 from reelstats.sources.parquet import films, ratings
 
@@ -22,7 +23,8 @@ from reelstats.sources.parquet import films, ratings
 def _export(spark: SparkSession, rows: DataFrame, kind: str) -> DataFrame:
     folder = storage.fresh_work_dir(spark, f"export-{kind}")
     path = posixpath.join(folder, f"{kind}.tsv")
-    rejected = export_sorted(rows, kind, path)
+    rows.write.parquet(posixpath.join(folder, "result"))  # read twice: for the file and for what can't go into it
+    rejected = export_sorted(spark.read.schema(rows.schema).parquet(posixpath.join(folder, "result")), kind, path)
     rejected.write.parquet(posixpath.join(folder, "rejected"))
     return tsv.read_file_lines(spark, path)
 
@@ -37,6 +39,16 @@ def export_top_rated_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _export(spark, rows, tsv.TOP_RATED)
 
 
+def export_popularity_by_title_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = rankings.popularity_rows(films(spark, tables_dir), ratings(spark, tables_dir), rankings.BY_TITLE)
+    return _export(spark, rows, tsv.POPULARITY)
+
+
+def export_top_rated_by_title_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = rankings.top_rated_rows(films(spark, tables_dir), ratings(spark, tables_dir), rankings.BY_TITLE)
+    return _export(spark, rows, tsv.TOP_RATED)
+
+
 def _round_trip(spark: SparkSession, rows: DataFrame, kind: str) -> DataFrame:
     folder = posixpath.join(storage.fresh_work_dir(spark, f"round-trip-{kind}"), "result")
     tsv.write_folder(rows, kind, folder)
@@ -118,3 +130,13 @@ rows AS (
 SELECT ROW_NUMBER() OVER (ORDER BY avg_rating, title, review_count) AS line_no,
        title || chr(9) || CAST(avg_rating AS VARCHAR) || chr(9) || CAST(review_count AS VARCHAR) AS line
 FROM rows"""
+
+EXPORT_POPULARITY_BY_TITLE_TSV_SQL = f"""
+SELECT ROW_NUMBER() OVER (ORDER BY review_count, title) AS line_no,
+       CAST(review_count AS VARCHAR) || chr(9) || title AS line
+FROM ({POPULARITY_BY_TITLE_SQL}) WHERE NOT regexp_matches(title, '[\\t\\n\\r]')"""
+
+EXPORT_TOP_RATED_BY_TITLE_TSV_SQL = f"""
+SELECT ROW_NUMBER() OVER (ORDER BY avg_rating, title, review_count) AS line_no,
+       title || chr(9) || CAST(avg_rating AS VARCHAR) || chr(9) || CAST(review_count AS VARCHAR) AS line
+FROM ({TOP_RATED_BY_TITLE_SQL}) WHERE NOT regexp_matches(title, '[\\t\\n\\r]')"""

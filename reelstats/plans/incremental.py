@@ -1,13 +1,17 @@
-"""Per-movie statistics maintained by merging yearly batches of ratings.
+"""Per-movie statistics maintained by merging batches of new ratings.
 
-Ratings are cut into batches by UTC calendar year of `ts` (oldest first;
-rows without a timestamp form a last batch). Each batch is reduced to
-per-movie totals and merged into the statistics table: new ids inserted,
-existing ids summed. Every merge writes a complete new version of the table
+A batch is some rows that arrived together, under an id of their own. It is
+reduced to per-movie totals and merged into the statistics table: new ids
+inserted, existing ids summed. So rows count whenever they arrive, however old
+they are. Every merge writes a complete new version of the table
 (`<stats>/<seq>_<batch>`) into a hidden staging folder and moves it into
 place; that move is the commit. Readers take the newest version, so they
 never see a half-written table, and a batch whose version exists is already
-applied, so a rerun skips it and a restart resumes at the next batch.
+applied, so repeating it changes nothing.
+
+A large delivery can be merged in parts, by UTC calendar year of `ts` (oldest
+first; rows without a timestamp come last). Each part is a batch, and a run
+that was stopped resumes at the next one.
 
 After each merge the published top-rated table can be rewritten from the new
 statistics version alone, without rescanning ratings.
@@ -137,36 +141,47 @@ def current_top_rated(spark: SparkSession, top_rated_dir: str) -> DataFrame:
     return spark.read.schema(schemas.TOP_RATED).parquet(posixpath.join(top_rated_dir, versions[-1]))
 
 
+def merge_batch(
+    spark: SparkSession,
+    new_rows: DataFrame,
+    batch_id: str,
+    stats_dir: str,
+    films: DataFrame | None = None,
+    top_rated_dir: str | None = None,
+) -> bool:
+    """Add the totals of `new_rows`; tells whether that was still to do.
+
+    `batch_id` names these rows for good: a batch of the same id is taken to
+    be the same rows and is not added again. Versions are numbered in commit
+    order (`<n>_<batch>`), so the newest is always the last name. With `films`
+    and `top_rated_dir`, the top-rated table is brought up to date, also if an
+    earlier run stopped between the two writes.
+    """
+    fresh = batch_id not in applied_batches(spark, stats_dir)
+    if fresh:
+        version = f"{len(_versions(spark, stats_dir)):06d}_{batch_id}"
+        _publish(merge_totals(current_stats(spark, stats_dir), movie_stats(new_rows)), stats_dir, version)
+    _refresh(spark, stats_dir, films, top_rated_dir)
+    return fresh
+
+
 def merge_yearly(
     spark: SparkSession,
     ratings: DataFrame,
     stats_dir: str,
     films: DataFrame | None = None,
     top_rated_dir: str | None = None,
-    max_batches: int | None = None,
+    delivery: str = "first",
 ) -> int:
-    """Apply every yearly batch not yet applied, in order; returns how many
-    were. `max_batches` stops after that many merges (a run cut short).
+    """Merge one delivery of ratings year by year; returns how many batches were still to do.
 
-    Versions are numbered in commit order (`<n>_<batch>`), so the newest
-    version is always the last name. With `films` and `top_rated_dir`, the
-    top-rated table is rewritten after each merge, and first brought up to
-    date if an earlier run stopped between the two writes.
+    `ratings` holds the rows of this delivery only, and `delivery` is its id:
+    rows of an old year that arrive in a later delivery are added too.
     """
-    applied = 0
-    for key, start, end in yearly_batches(ratings):
-        if max_batches is not None and applied >= max_batches:
-            break
-        if key in applied_batches(spark, stats_dir):
-            continue
-        version = f"{len(_versions(spark, stats_dir)):06d}_{key}"
-        delta = movie_stats(batch_rows(ratings, start, end))
-        merged = merge_totals(current_stats(spark, stats_dir), delta)
-        _publish(merged, stats_dir, version)
-        applied += 1
-        _refresh(spark, stats_dir, films, top_rated_dir)
-    _refresh(spark, stats_dir, films, top_rated_dir)
-    return applied
+    return sum(
+        merge_batch(spark, batch_rows(ratings, start, end), f"{delivery}-{year}", stats_dir, films, top_rated_dir)
+        for year, start, end in yearly_batches(ratings)
+    )
 
 
 def _refresh(spark: SparkSession, stats_dir: str, films: DataFrame | None, top_rated_dir: str | None) -> None:

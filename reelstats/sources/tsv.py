@@ -74,14 +74,14 @@ def write_folder(rows: DataFrame, kind: str, path: str) -> None:
 def write_sorted_file(rows: DataFrame, kind: str, path: str) -> None:
     """Write the rows as one TSV file in result order; fails if `path` exists.
 
-    The sort runs in parallel over range partitions; only the final
-    concatenation into one file is a single task, as one file requires.
+    One file has one writer: its task gets all rows, already aggregated to one
+    for each movie or title, and sorts them, on disk where memory is short.
     """
     spark = rows.sparkSession
     storage.refuse_existing(spark, path)
     staging = storage.staging_path(path)
-    ordered = writable(rows).orderBy(*_order(kind)).select(_line(kind).alias("value"))
-    ordered.coalesce(1).write.mode("errorifexists").text(staging)
+    ordered = writable(rows).repartition(1).sortWithinPartitions(*_order(kind)).select(_line(kind).alias("value"))
+    ordered.write.mode("errorifexists").text(staging)
     parts = [n for n in storage.list_names(spark, staging) if n.startswith("part-")]
     if parts:
         storage.rename(spark, posixpath.join(staging, parts[0]), path)

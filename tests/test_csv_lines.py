@@ -141,3 +141,11 @@ def test_read_csv_lines_numbers_lines_across_splits(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     want = sorted((name, i + 1, line) for name, ls in files.items() for i, line in enumerate(ls))
     assert got == want
+
+
+def test_balanced_quotes_inside_a_plain_field_belong_to_it(spark):
+    # Made-up lines.
+    lines = ['7,Say "Yes" Now,Drama', '8,The "A, B" Show,Drama', '9,Say "Yes Now,Drama', '10,"A" and "B",Drama']
+    rows = csv_lines.classify_film_lines(_lines(spark, lines), csv_lines.HEADER_MATCH).orderBy("line_no").collect()
+    assert [r.kind for r in rows] == ["valid", "valid", "malformed", "valid"]
+    assert [rows[i].title for i in (0, 1, 3)] == ['Say "Yes" Now', 'The "A, B" Show', '"A" and "B"']

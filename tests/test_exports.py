@@ -11,6 +11,8 @@ from tests.oracle import duck_rows, same_rows
 CHECKED = {
     "export_popularity_tsv": (q.EXPORT_POPULARITY_TSV_SQL, True),
     "export_top_rated_tsv": (q.EXPORT_TOP_RATED_TSV_SQL, True),
+    "export_popularity_by_title_tsv": (q.EXPORT_POPULARITY_BY_TITLE_TSV_SQL, True),
+    "export_top_rated_by_title_tsv": (q.EXPORT_TOP_RATED_BY_TITLE_TSV_SQL, True),
     "tsv_round_trip_popularity": (q.TSV_ROUND_TRIP_POPULARITY_SQL, False),
     "tsv_round_trip_top_rated": (q.TSV_ROUND_TRIP_TOP_RATED_SQL, False),
 }
