@@ -78,12 +78,15 @@ def fit_language_filters(labelled: DataFrame, per_language: int = 2000, least_ra
 
     A language has a sequence that makes up ``least_rate`` of its own and whose
     rate there is ``least_share`` of that in any other language: rarer ones come
-    from mislabelled or mixed texts. Rows without text or language don't count.
+    from mislabelled or mixed texts. Rows without text or language don't count;
+    without any others, no language is learnt.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).orderBy("lang").take(MOST_LANGUAGES + 1)}
-    if not 0 < len(sizes) <= MOST_LANGUAGES:
-        raise ValueError(f"there must be 1 to {MOST_LANGUAGES} languages to learn")
+    if len(sizes) > MOST_LANGUAGES:
+        raise ValueError(f"more than {MOST_LANGUAGES} languages")
+    if not sizes:
+        return LanguageFilters([], np.zeros(1 << SLOTS_LOG2, np.uint64))
     picked = F.lit(False)
     for lang, n in sizes.items():
         picked |= (F.col("lang") == lang) & (F.pmod(F.xxhash64("text"), F.lit(n)) < per_language)
@@ -116,10 +119,13 @@ def predict_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """``docs(text, ...)`` with ``lang_pred`` and ``score``, which replace columns of those names.
 
     ``score``, from 0 to 1, is the share of the text's letter sequences that the
-    language has. A null text, and one without any letter, gives ``und`` and 0.
+    language has. A null text, and one without any letter, gives ``und`` and 0,
+    as does every text if no language was learnt.
     Ties go to the first language by name. Other columns stay.
     """
     docs = docs.drop("lang_pred", "score")
+    if not filters.languages:
+        return docs.withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(filters)  # 8 bytes for each of 2**SLOTS_LOG2 slots
     names = np.array(filters.languages, object)
 

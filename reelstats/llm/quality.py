@@ -38,30 +38,30 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     counted = docs.withColumns(
         {
-            "_words": F.array_remove(F.split(text, f"[{SPACE}]+"), ""),
-            "_lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]")),
+            "_count_words": F.array_remove(F.split(text, f"[{SPACE}]+"), ""),
+            "_count_lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]")),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
         }
     )
-    words, n = F.col("_words"), F.size("_words")
-    counted = counted.withColumn("_bits", F.ceil(F.log2(n + F.lit(2))).cast("int"))
-    low = F.expr("shiftleft(1L, _bits) - 1L")
+    words, n = F.col("_count_words"), F.size("_count_words")
+    counted = counted.withColumn("_count_bits", F.ceil(F.log2(n + F.lit(2))).cast("int"))
+    low = F.expr("shiftleft(1L, _count_bits) - 1L")
 
     def run(i: Column) -> Column:
         hashed = F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
         return hashed.bitwiseAND(F.bitwise_not(low)).bitwiseOR(i.cast("long"))
 
     runs = F.when(n >= 3, F.sort_array(F.transform(F.sequence(F.lit(0), F.greatest(n - 3, F.lit(0))), run)))
-    counted = counted.withColumn("_runs", runs)
-    runs = F.col("_runs")
+    counted = counted.withColumn("_count_runs", runs)
+    runs = F.col("_count_runs")
 
     def repeats(x: Column, i: Column) -> Column:
         same = lambda other: F.coalesce(x.bitwiseXOR(other).bitwiseAND(F.bitwise_not(low)) == 0, F.lit(False))
         return same(F.get(runs, i + 1)) | ((i > 0) & same(F.get(runs, i - 1)))
 
     places = F.sort_array(F.transform(F.filter(runs, repeats), lambda x: x.bitwiseAND(low)))
-    counted = counted.withColumn("_places", places)
-    places = F.col("_places")
+    counted = counted.withColumn("_count_places", places)
+    places = F.col("_count_places")
     covered = F.aggregate(
         F.transform(places, lambda x, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get(places, i + 1) - x, F.lit(3).cast("long")))),
         F.lit(0).cast("long"), lambda total, x: total + x,
@@ -70,10 +70,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         {
             "n_words": n.cast("long"),
             "word_chars": F.length(F.array_join(words, "")).cast("long"),
-            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
+            "n_dup_lines": (F.size("_count_lines") - F.size(F.array_distinct("_count_lines"))).cast("long"),
             "n_repeat_words": F.coalesce(covered, F.lit(0).cast("long")),
         }
-    ).drop("_words", "_lines", "_bits", "_runs", "_places")
+    ).drop("_count_words", "_count_lines", "_count_bits", "_count_runs", "_count_places")
 
 
 def clean_lines(docs: DataFrame, most_marks: float = 0.05, most_lost: float = 0.5) -> DataFrame:
@@ -89,7 +89,7 @@ def clean_lines(docs: DataFrame, most_marks: float = 0.05, most_lost: float = 0.
         (F.regexp_count(line, F.lit(MARKS)) > most_marks * F.length(line)) | line.rlike(NAVIGATION) | line.rlike(BOILERPLATE)
     )
     kept = docs.withColumns(
-        {"_before": F.length("text"), "text": F.array_join(F.filter(F.split("text", "\n"), lambda line: ~bad(line)), "\n")}
+        {"_count_before": F.length("text"), "text": F.array_join(F.filter(F.split("text", "\n"), lambda line: ~bad(line)), "\n")}
     )
-    lost = F.coalesce(1 - F.length("text") / F.nullif(F.col("_before"), F.lit(0)), F.lit(0.0))
-    return kept.withColumn("lost", lost).withColumn("accepted", F.col("lost") <= most_lost).drop("_before")
+    lost = F.coalesce(1 - F.length("text") / F.nullif(F.col("_count_before"), F.lit(0)), F.lit(0.0))
+    return kept.withColumn("lost", lost).withColumn("accepted", F.col("lost") <= most_lost).drop("_count_before")

@@ -234,7 +234,7 @@ def _cut(window: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in word_blocks(batch["text"]):
-                repeats = batch["_starts"][words.first : words.first + words.documents]
+                repeats = batch["_repeats_starts"][words.first : words.first + words.documents]
                 covered = np.zeros(len(words.hashes) + 1, np.int32)
                 for i, starts in enumerate(repeats):
                     if starts.is_valid:
@@ -244,7 +244,7 @@ def _cut(window: int):
                 gone = np.cumsum(covered[:-1]) > 0
                 removed = np.append(0, np.cumsum(gone))[words.bounds]
                 texts = _joined(words, ~gone)
-                part = batch.slice(words.first, words.documents).drop_columns(["_starts"])
+                part = batch.slice(words.first, words.documents).drop_columns(["_repeats_starts"])
                 part = part.set_column(part.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
                 yield part.append_column("n_words", pa.array(np.diff(words.bounds))).append_column("n_removed", pa.array(np.diff(removed)))
 
@@ -281,7 +281,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     windows = keyed.mapInArrow(_deal_windows(window, buckets), GROUPS)
     repeats = windows.groupBy("bucket").applyInArrow(lambda table: _find_repeats(table, buckets), GROUPS)
     repeats = repeats.groupBy("bucket").applyInArrow(_gather_repeats, REPEATS)
-    repeats = repeats.withColumnsRenamed({"doc_id": "_id", "text_key": "_key", "starts": "_starts"})
-    joined = docs.join(repeats, (own == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left").drop("_id", "_key")
+    repeats = repeats.withColumnsRenamed({"doc_id": "_repeats_id", "text_key": "_repeats_key", "starts": "_repeats_starts"})
+    joined = docs.join(repeats, (own == F.col("_repeats_id")) & (F.xxhash64("text") == F.col("_repeats_key")), "left").drop("_repeats_id", "_repeats_key")
     schema = StructType([*docs.schema, StructField("n_words", LongType()), StructField("n_removed", LongType())])
     return joined.mapInArrow(_cut(window), schema)
