@@ -268,7 +268,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     labels = labels.join(smallest, "component").select("set_key", "component_id")
     result = signed.select("doc_id", "n_shingles", "set_key").join(labels, "set_key", "left")
     component = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return result.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    result = result.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return work.finish(result, "near-duplicates")
 
 
 def _links_across(members: DataFrame, groups: DataFrame, involved: DataFrame, sets: DataFrame, percent: int, most_bits: int) -> DataFrame:

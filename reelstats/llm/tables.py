@@ -29,3 +29,10 @@ class WorkTables:
             if any(table is x for x in tables):
                 storage.delete_own(self.spark, path)
         self._made = [x for x in self._made if not any(x[0] is y for y in tables)]
+
+    def finish(self, result: DataFrame, name: str) -> DataFrame:
+        """Store the result and drop all tables that it was made from."""
+        others = [table for table, _ in self._made]
+        result = self.store(result, name)
+        self.drop(*others)
+        return result
