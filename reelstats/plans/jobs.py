@@ -6,6 +6,7 @@ valid rows, and writes:
 
     <out>/films/quarantine, <out>/ratings/quarantine   Parquet (file, line_no, line)
     <out>/films/judged, <out>/ratings/judged           parsed lines by kind
+    <out>/films/splits, <out>/ratings/splits           where each file split starts
     <out>/rejected                                     rows whose title cannot be TSV
     <out>/unsorted/                                    TSV result folder, parallel parts
     <out>/sorted.tsv                                   one TSV file in result order
@@ -42,6 +43,7 @@ def ranking_job(
     collapse: bool = False,
     reviews_above: int = rankings.REVIEWS_ABOVE,
     rating_above: float = rankings.RATING_ABOVE,
+    strict: bool = False,
 ) -> str:
     """Run a ranking job from CSV files to TSV outputs; returns the sorted file.
 
@@ -50,22 +52,27 @@ def ranking_job(
     title: 'clean' parsed titles, or a legacy raw reading ('raw_field',
         'raw_tail') to reproduce old outputs byte for byte.
     collapse: merge rows with equal sort keys, as the old sorted outputs did.
+    strict: raise MalformedLine for the first malformed line instead of
+        ranking the valid ones; nothing is published then.
     """
     storage.refuse_existing(spark, out_dir)
     staging = storage.staging_path(out_dir)
 
     film_judged = csv_lines.classify_film_lines(
-        csv_lines.read_csv_lines(spark, movies_path), csv_lines.HEADER_MATCH
+        csv_lines.read_split_lines(spark, movies_path), csv_lines.HEADER_MATCH
     ).withColumn("title", F.when(F.col("kind") == csv_lines.VALID, csv_lines.title_reading(title)))
-    films, _ = csv_lines.store_judged(
-        film_judged, list(schemas.FILM_ROWS.fieldNames()), posixpath.join(staging, "films")
+    films, bad_films = csv_lines.store_judged(
+        film_judged, list(schemas.FILMS.fieldNames()), posixpath.join(staging, "films")
     )
     rating_judged = csv_lines.classify_rating_lines(
-        csv_lines.read_csv_lines(spark, ratings_path), csv_lines.HEADER_MATCH
+        csv_lines.read_split_lines(spark, ratings_path), csv_lines.HEADER_MATCH
     )
-    ratings, _ = csv_lines.store_judged(
-        rating_judged, list(schemas.RATING_ROWS.fieldNames()), posixpath.join(staging, "ratings")
+    ratings, bad_ratings = csv_lines.store_judged(
+        rating_judged, list(schemas.RATINGS.fieldNames()), posixpath.join(staging, "ratings")
     )
+    if strict:
+        csv_lines.refuse_malformed(bad_films)
+        csv_lines.refuse_malformed(bad_ratings)
 
     if kind == tsv.POPULARITY:
         rows = rankings.popularity_rows(films, ratings, by)

@@ -1,7 +1,7 @@
 """Queries over delivered CSV lines (`film_lines`, `rating_lines` tables, or
 files read with `read_csv_lines`): parsing, quarantine, file validation and
-the legacy raw title readings. Parsing writes its valid rows and its
-quarantine table under a fresh folder of the shared work root.
+the legacy raw title readings. Quarantine tables go to a fresh folder of the
+shared work root.
 
 Beside each query is SQL stating the same rows over views named `film_lines`
 and `rating_lines`, written for DuckDB (RE2 regular expressions); the tests
@@ -17,40 +17,39 @@ from reelstats.sources import csv_lines, storage
 from reelstats.sources.parquet import film_lines, rating_lines
 
 
-def _judged(spark: SparkSession, lines: DataFrame, table: str, header: str) -> tuple[DataFrame, DataFrame]:
-    """Parse once, store valid rows and the quarantine under a fresh folder."""
-    folder = storage.fresh_work_dir(spark, f"parse-{table}")
-    if table == "films":
-        classified = csv_lines.classify_film_lines(lines, header)
-        keep = list(schemas.FILM_ROWS.fieldNames())
-    else:
-        classified = csv_lines.classify_rating_lines(lines, header)
-        keep = list(schemas.RATING_ROWS.fieldNames())
-    return csv_lines.store_judged(classified, keep, folder)
-
-
 def parse_film_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _judged(spark, film_lines(spark, tables_dir), "films", csv_lines.HEADER_MATCH)[0]
+    """Catalogue rows; malformed lines go to a quarantine table."""
+    judged = csv_lines.classify_film_lines(film_lines(spark, tables_dir))
+    return csv_lines.store_judged(judged, schemas.FILM_ROWS.fieldNames(), storage.fresh_work_dir(spark, "parse-films"))[0]
 
 
 def parse_film_lines_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _judged(spark, film_lines(spark, tables_dir), "films", csv_lines.HEADER_FIRST)[0]
+    return csv_lines.film_rows(film_lines(spark, tables_dir), csv_lines.HEADER_FIRST)
 
 
 def parse_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _judged(spark, rating_lines(spark, tables_dir), "ratings", csv_lines.HEADER_MATCH)[0]
+    """Rating rows; malformed lines go to a quarantine table."""
+    judged = csv_lines.classify_rating_lines(rating_lines(spark, tables_dir))
+    return csv_lines.store_judged(judged, schemas.RATING_ROWS.fieldNames(), storage.fresh_work_dir(spark, "parse-ratings"))[0]
 
 
 def parse_rating_lines_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _judged(spark, rating_lines(spark, tables_dir), "ratings", csv_lines.HEADER_FIRST)[0]
+    return csv_lines.rating_rows(rating_lines(spark, tables_dir), csv_lines.HEADER_FIRST)
+
+
+def _quarantined(malformed: DataFrame) -> DataFrame:
+    """Malformed lines, written to a table of their own."""
+    folder = storage.fresh_work_dir(malformed.sparkSession, "quarantine")
+    malformed.write.parquet(folder)
+    return malformed.sparkSession.read.schema(malformed.schema).parquet(folder)
 
 
 def quarantine_film_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _judged(spark, film_lines(spark, tables_dir), "films", csv_lines.HEADER_MATCH)[1]
+    return _quarantined(csv_lines.quarantine_film_lines(film_lines(spark, tables_dir)))
 
 
 def quarantine_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _judged(spark, rating_lines(spark, tables_dir), "ratings", csv_lines.HEADER_MATCH)[1]
+    return _quarantined(csv_lines.quarantine_rating_lines(rating_lines(spark, tables_dir)))
 
 
 def validate_rating_files(spark: SparkSession, tables_dir: str) -> DataFrame:

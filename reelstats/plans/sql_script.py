@@ -21,7 +21,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats import schemas
-from reelstats.sources import csv_lines
+from reelstats.sources import csv_lines, storage
 
 MOVIES = "movies"
 REVIEWS = "reviews"
@@ -45,17 +45,27 @@ def declare_tables(spark: SparkSession, database: str, location: str) -> None:
         )
 
 
-def load_table(spark: SparkSession, database: str, table: str, files_path: str) -> None:
+def load_table(
+    spark: SparkSession, database: str, table: str, files_path: str, header: str = csv_lines.HEADER_FIRST, strict: bool = False
+) -> None:
     """Replace the contents of `database.table` with the valid rows of the
-    delivered CSV files at `files_path` (first line of each file skipped)."""
-    lines = csv_lines.read_csv_lines(spark, files_path)
-    if table == MOVIES:
-        rows = csv_lines.film_rows(lines, csv_lines.HEADER_FIRST)
-    elif table == REVIEWS:
-        rows = csv_lines.rating_rows(lines, csv_lines.HEADER_FIRST)
-    else:
+    delivered CSV files at `files_path`.
+
+    With `strict`, the first malformed line raises MalformedLine, which names
+    its file and number, before anything is replaced.
+    """
+    if table not in _TABLES:
         raise ValueError(f"unknown table {table!r}")
-    rows.select(*_TABLES[table].fieldNames()).write.insertInto(f"{database}.{table}", overwrite=True)
+    classify = csv_lines.classify_film_lines if table == MOVIES else csv_lines.classify_rating_lines
+    work = storage.fresh_work_dir(spark, f"load-{table}")
+    try:
+        judged = classify(csv_lines.read_split_lines(spark, files_path), header)
+        rows, malformed = csv_lines.store_judged(judged, _TABLES[table].fieldNames(), work, header)
+        if strict:
+            csv_lines.refuse_malformed(malformed)
+        rows.write.insertInto(f"{database}.{table}", overwrite=True)
+    finally:
+        storage.delete_own(spark, work)
 
 
 def setup(

@@ -7,10 +7,11 @@ and a few lines are malformed. Parsing therefore works on *lines* with their
 file and 1-based line number, which is also what a quarantine table needs to
 point back at the source.
 
-`read_csv_lines` numbers lines with a parallel scan: every split of every
-file is read by its own task, and a small per-split row count (one row per
-split, not per line) gives each split its starting line number. A single huge
-file is thus never funnelled through one task.
+Files are read in parallel, every split of every file by its own task, so a
+line's number is known only once the lines of earlier splits are counted.
+Lines therefore carry their split and a row id through the parse. Judged lines
+are stored, a small table with one row for each split gives the numbers, and
+only lines that need one are joined to it.
 
 Two header conventions are supported:
 
@@ -46,73 +47,57 @@ _FILM_FIELDS = 3
 _RATING_FIELDS = 4
 
 
-def read_csv_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read text files into (file, line_no, line).
+# What places a line: numbered lines have the first two, lines of files the others until they are numbered.
+_NUMBERED = ["file", "line_no"]
+_SPLIT = ["file", "_path", "_block", "_row"]
+
+
+def read_split_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Lines of text files, each with its file, split and row id.
 
-    `file` is the file's name, `line_no` counts its lines from 1, and `line`
-    is the text without its newline; a carriage return before the newline is
-    kept so it can be judged (and quarantined) as delivered.
+    `line` is the text without its newline; a carriage return before the
+    newline is kept so it can be judged (and quarantined) as delivered.
     """
-    return number_lines(with_split_columns(spark.read.option("lineSep", "\n").text(path)))
+    return with_split_columns(spark.read.option("lineSep", "\n").text(path))
 
 
 def with_split_columns(text: DataFrame) -> DataFrame:
-    """Add the file path, name and split start to a text DataFrame (from
-    `spark.read.text` or `spark.readStream.text`)."""
+    """Add the file path, name, split start and a row id to a text DataFrame
+    (from `spark.read.text`, or a batch of `spark.readStream.text`)."""
     return text.select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
     )
 
 
-# The per-split offsets table is broadcast to the scan tasks when it has at
-# most this many rows (a few tens of MB); beyond that the lines are joined to
-# it by a shuffle on (file, split), whose keys are all of bounded size.
-MAX_BROADCAST_SPLITS = 200_000
+def split_offsets(lines: DataFrame) -> DataFrame:
+    """One row for each split of a file: its first row id and how many lines come before it.
 
+    Row ids are consecutive within a task, and one task reads a whole split.
+    """
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("_path", "_block").agg(F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_rows"))
+    return splits.select("_path", "_block", "_first_row", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
 
-def _split_bound(text: DataFrame) -> int:
-    """Upper bound on the number of file splits a scan reads: every split
-    either starts a file or starts a scan partition."""
-    return len(text.inputFiles()) + text.rdd.getNumPartitions()
 
+def number_lines(lines: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Lines with `line_no`, counted from 1 in each file, in place of their split and row id."""
+    number = F.col("_before") + F.col("_row") - F.col("_first_row") + 1
+    return lines.join(offsets, ["_path", "_block"]).withColumn("line_no", number).drop(*_SPLIT[1:], "_first_row", "_before")
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """(file, line_no, line) from a static text DataFrame with split columns.
 
-    Row ids are consecutive within a task, and each split of a file is read
-    contiguously by one task, so a line's number is the count of lines in the
-    file's earlier splits plus its position within its split. Only the small
-    per-split table (one row per split) is windowed; the lines never leave
-    their scan task except through a join with it.
-    """
-    raw = text.withColumn("_row", F.monotonically_increasing_id())
-    splits = raw.groupBy("_path", "_block").agg(
-        F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_rows")
-    )
-    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = splits.select(
-        "_path",
-        "_block",
-        "_first_row",
-        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
-    )
-    if _split_bound(text) <= MAX_BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
-    return raw.join(offsets, ["_path", "_block"]).select(
-        "file",
-        (F.col("_before") + F.col("_row") - F.col("_first_row") + 1).alias("line_no"),
-        "line",
-    )
+def read_csv_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read text files into (file, line_no, line), in two scans."""
+    lines = read_split_lines(spark, path)
+    return number_lines(lines, split_offsets(lines)).select("file", "line_no", "line")
 
 
-def _kind(text: Column, valid: Column, header_name: str, header: str) -> Column:
+def _kind(first: Column, text: Column, valid: Column, header_name: str, header: str) -> Column:
     if header == HEADER_FIRST:
-        kind = F.when(F.col("line_no") == 1, F.lit(FIRST_LINE)).when(text == "", F.lit(BLANK))
+        kind = F.when(first, F.lit(FIRST_LINE)).when(text == "", F.lit(BLANK))
     elif header == HEADER_MATCH:
         kind = F.when(text == "", F.lit(BLANK)).when(
             C.first_value(text) == header_name, F.lit(HEADER)
@@ -122,25 +107,23 @@ def _kind(text: Column, valid: Column, header_name: str, header: str) -> Column:
     return kind.when(valid, F.lit(VALID)).otherwise(F.lit(MALFORMED))
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread lines that arrive in fewer partitions than the session has
-    cores (a single large file or row group) before parsing them. Large
-    inputs already arrive in many splits and are left as they are, so the
-    extra exchange only ever moves an input smaller than a few splits."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
+def _places(lines: DataFrame) -> list[str]:
+    return _NUMBERED if "line_no" in lines.columns else _SPLIT
+
+
+def _first(lines: DataFrame) -> Column:
+    """Whether a line is its file's first; of lines without numbers, none is known to be."""
+    return F.col("line_no") == 1 if "line_no" in lines.columns else F.lit(False)
 
 
 def _split(lines: DataFrame, n_fields: int) -> DataFrame:
     """Lines with their text (one trailing CR removed), shape flag and the
     values of their `n_fields` fields as strings."""
-    text = spread(lines).select("file", "line_no", "line", C.strip_cr(F.col("line")).alias("_text"))
+    places = _places(lines)
+    text = lines.select(*places, "line", C.strip_cr(F.col("line")).alias("_text"))
     shaped, values = C.split_fields(F.col("_text"), n_fields)
     return text.select(
-        "file",
-        "line_no",
+        *places,
         "line",
         "_text",
         shaped.alias("_shaped"),
@@ -159,10 +142,9 @@ def classify_film_lines(lines: DataFrame, header: str = HEADER_MATCH) -> DataFra
     movie_id = C.to_long(F.col("_f1"))
     valid = F.col("_shaped") & movie_id.isNotNull()
     return fields.select(
-        "file",
-        "line_no",
+        *_places(lines),
         "line",
-        _kind(F.col("_text"), valid, FILM_HEADER, header).alias("kind"),
+        _kind(_first(lines), F.col("_text"), valid, FILM_HEADER, header).alias("kind"),
         F.when(valid, movie_id).alias("movie_id"),
         F.when(valid, F.col("_f2")).alias("title"),
         F.when(valid & (F.col("_f3") != ""), F.col("_f3")).alias("genres"),
@@ -190,10 +172,9 @@ def classify_rating_lines(lines: DataFrame, header: str = HEADER_MATCH) -> DataF
         & ((F.col("_f4") == "") | ts.isNotNull())
     )
     return fields.select(
-        "file",
-        "line_no",
+        *_places(lines),
         "line",
-        _kind(F.col("_text"), valid, RATING_HEADER, header).alias("kind"),
+        _kind(_first(lines), F.col("_text"), valid, RATING_HEADER, header).alias("kind"),
         F.when(valid, user_id).alias("user_id"),
         F.when(valid, movie_id).alias("movie_id"),
         F.when(valid, rating).alias("rating"),
@@ -220,26 +201,48 @@ def rating_rows(lines: DataFrame, header: str = HEADER_MATCH) -> DataFrame:
     )
 
 
-def store_judged(classified: DataFrame, keep: list[str], folder: str) -> tuple[DataFrame, DataFrame]:
+class MalformedLine(ValueError):
+    """A line that stops a strict load."""
+
+    def __init__(self, file: str, line_no: int, line: str) -> None:
+        super().__init__(f"{file}, line {line_no} is malformed: {line!r}")
+        self.file, self.line_no, self.line = file, line_no, line
+
+
+def store_judged(classified: DataFrame, keep: list[str], folder: str, header: str = HEADER_MATCH) -> tuple[DataFrame, DataFrame]:
     """Write judged lines once, split by kind, and write the quarantine as
     its own table; returns (valid rows with the `keep` columns, quarantine).
 
-    The line text is stored for malformed lines only. Writing is also what
-    keeps the parse in one parallel pass: a filter on `kind` is never pushed
-    back into the scan, and both outputs read their own partition.
+    Takes numbered lines and those of `read_split_lines`, whose text is thus
+    read once. Of these, only malformed lines are numbered, and valid ones if
+    `keep` has `line_no`. The line text is stored for malformed lines only.
     """
     spark = classified.sparkSession
-    judged_path = posixpath.join(folder, "judged")
-    classified.select(
-        *keep,
-        F.when(F.col("kind") == MALFORMED, F.col("line")).alias("line"),
-        "kind",
-    ).write.partitionBy("kind").parquet(judged_path)
-    judged = spark.read.parquet(judged_path)
-    valid = judged.where(F.col("kind") == VALID).select(*keep)
-    quarantine_path = posixpath.join(folder, "quarantine")
-    judged.where(F.col("kind") == MALFORMED).select("file", "line_no", "line").write.parquet(quarantine_path)
-    return valid, spark.read.parquet(quarantine_path)
+
+    def stored(rows: DataFrame, name: str, **options) -> DataFrame:
+        path = posixpath.join(folder, name)
+        rows.write.parquet(path, **options)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    columns = [*dict.fromkeys([*_places(classified), *(x for x in keep if x != "line_no")])]
+    text = F.when(F.col("kind") == MALFORMED, F.col("line")).alias("line")
+    judged = stored(classified.select(*columns, text, "kind"), "judged", partitionBy="kind")
+    valid, malformed = (judged.where(F.col("kind") == x) for x in (VALID, MALFORMED))
+    if "line_no" not in columns:
+        offsets = stored(split_offsets(judged), "splits")
+        malformed = number_lines(malformed, offsets)
+        if header == HEADER_FIRST:
+            malformed = malformed.where("line_no > 1")
+            valid = valid.join(offsets.where("_before = 0").select(F.col("_first_row").alias("_row")), "_row", "left_anti")
+        if "line_no" in keep:
+            valid = number_lines(valid, offsets)
+    return valid.select(*keep), stored(malformed.select("file", "line_no", "line"), "quarantine")
+
+
+def refuse_malformed(quarantine: DataFrame) -> None:
+    """Raise MalformedLine for the first quarantined line by file and number, if there is any."""
+    for line in quarantine.orderBy("file", "line_no").limit(1).collect():
+        raise MalformedLine(line["file"], line["line_no"], line["line"])
 
 
 def malformed_lines(classified: DataFrame) -> DataFrame:

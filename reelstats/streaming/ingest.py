@@ -12,13 +12,11 @@ output already published and adds nothing.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstats import schemas
-from reelstats.sources import csv_lines
+from reelstats.sources import csv_lines, storage
 from reelstats.streaming import batch_log
 
 QUARANTINE = schemas.LINES
@@ -34,22 +32,22 @@ def start_rating_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start ingesting rating CSV files from `source_dir`."""
-    stream = csv_lines.with_split_columns(
+    stream = (
         spark.readStream.option("lineSep", "\n")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .text(source_dir)
+        .select("value", "_metadata")
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = csv_lines.classify_rating_lines(csv_lines.number_lines(batch), csv_lines.HEADER_MATCH)
-        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+        judged = csv_lines.classify_rating_lines(csv_lines.with_split_columns(batch))
+        work = storage.fresh_work_dir(spark, "ingest")
         try:
-            valid = judged.where(F.col("kind") == csv_lines.VALID).select(*schemas.RATING_ROWS.fieldNames())
-            bad = csv_lines.malformed_lines(judged)
+            valid, malformed = csv_lines.store_judged(judged, schemas.RATING_ROWS.fieldNames(), work)
             batch_log.write_batch(valid, ratings_path, batch_id)
-            batch_log.write_batch(bad, quarantine_path, batch_id)
+            batch_log.write_batch(malformed, quarantine_path, batch_id)
         finally:
-            judged.unpersist()
+            storage.delete_own(spark, work)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

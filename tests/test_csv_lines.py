@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstats.plans import line_queries as q
+from reelstats.plans import sql_script
 from reelstats.sources import csv_lines
 from tests.oracle import duck_rows, same_rows
 
@@ -149,3 +150,57 @@ def test_balanced_quotes_inside_a_plain_field_belong_to_it(spark):
     rows = csv_lines.classify_film_lines(_lines(spark, lines), csv_lines.HEADER_MATCH).orderBy("line_no").collect()
     assert [r.kind for r in rows] == ["valid", "valid", "malformed", "valid"]
     assert [rows[i].title for i in (0, 1, 3)] == ['Say "Yes" Now', 'The "A, B" Show', '"A" and "B"']
+
+
+def _deliver(folder, files):
+    folder.mkdir()
+    for name, lines in files.items():
+        (folder / name).write_text("".join(f"{x}\n" for x in lines), encoding="utf-8", newline="")
+    return str(folder)
+
+
+@pytest.mark.parametrize("header", [csv_lines.HEADER_MATCH, csv_lines.HEADER_FIRST])
+def test_files_are_judged_like_numbered_lines(spark, tmp_path, header):
+    # Made-up files over many splits: bad lines in the middle, one without a header, an empty one.
+    many = [f"{i},73,4.5,{i}" if i % 50 else f"{i},bad" for i in range(1, 400)]
+    path = _deliver(tmp_path / "in", {"a.csv": ["userId,movieId,rating,timestamp", *many], "b.csv": many[:30], "c.csv": [], "d.csv": ["", "1,2,3,4"]})
+    numbered = csv_lines.classify_rating_lines(csv_lines.read_csv_lines(spark, path), header)
+    keep = ["file", "line_no", "user_id", "movie_id", "rating", "ts"]
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        judged = csv_lines.classify_rating_lines(csv_lines.read_split_lines(spark, path), header)
+        valid, malformed = csv_lines.store_judged(judged, keep, str(tmp_path / "numbered"), header)
+        plain, _ = csv_lines.store_judged(judged, keep[2:], str(tmp_path / "plain"), header)
+        assert "Exchange hashpartitioning" not in plain._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    want = sorted(map(tuple, numbered.where("kind = 'valid'").select(*keep).collect()))
+    assert want and sorted(map(tuple, valid.collect())) == want
+    assert sorted(map(tuple, plain.collect())) == sorted(x[2:] for x in want)
+    assert sorted(map(tuple, malformed.collect())) == sorted(map(tuple, csv_lines.malformed_lines(numbered).collect()))
+
+
+def test_reading_and_judging_start_no_job(spark, tmp_path):
+    path = _deliver(tmp_path / "in", {"a.csv": ["1,2,3,4"]})
+    spark.sparkContext.setJobGroup("lazy", "building a DataFrame only")
+    try:
+        csv_lines.classify_rating_lines(csv_lines.read_csv_lines(spark, path))
+        csv_lines.classify_rating_lines(csv_lines.read_split_lines(spark, path))
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("lazy")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_strict_load_stops_before_anything_is_replaced(spark, tmp_path):
+    # Made-up files: the first delivery is fine, the second has two bad lines.
+    good = _deliver(tmp_path / "good", {"m.csv": ["movieId,title,genres", "1,A,", '2,"B, C",Drama']})
+    bad = _deliver(tmp_path / "bad", {"m.csv": ["3,D,Drama"], "n.csv": ["4,E,Drama", "x,F,Drama", "y,G,Drama"]})
+    sql_script.declare_tables(spark, "strict_test", str(tmp_path / "db"))
+    table = spark.table("strict_test.movies")
+    load = lambda path: sql_script.load_table(spark, "strict_test", "movies", path, csv_lines.HEADER_MATCH, strict=True)
+    load(good)
+    with pytest.raises(csv_lines.MalformedLine) as stop:
+        load(bad)
+    assert (stop.value.file, stop.value.line_no, stop.value.line) == ("n.csv", 2, "x,F,Drama") and "n.csv, line 2" in str(stop.value)
+    assert sorted(map(tuple, table.select("movie_id", "title").collect())) == [(1, "A"), (2, "B, C")]
