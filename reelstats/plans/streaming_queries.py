@@ -45,7 +45,7 @@ def streaming_top_rated_by_movie(spark: SparkSession, tables_dir: str) -> DataFr
 
 def streaming_popularity_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint, work = _folders(spark, "stream-titles")
-    log = posixpath.join(work, "titles")
+    log = posixpath.join(work, "totals")
     stream = running.read_ratings_stream(spark, table_path(tables_dir, "ratings"))
-    running.start_title_counts(stream, films(spark, tables_dir), log, checkpoint).awaitTermination()
-    return running.current_title_counts(spark, log).orderBy("review_count", "title")
+    running.start_movie_totals(stream, log, checkpoint).awaitTermination()
+    return running.title_popularity_from_totals(films(spark, tables_dir), running.current_movie_totals(spark, log))

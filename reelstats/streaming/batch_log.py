@@ -14,11 +14,14 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from reelstats.sources import storage
 
 BATCH_ID = "batch_id"
+#: Folder within a log, which readers of the log skip by its name.
+SNAPSHOTS = "_snapshots"
+SNAPSHOT_EVERY = 50
 
 
 def batch_path(log_path: str, batch_id: int) -> str:
@@ -38,22 +41,42 @@ def write_batch(df: DataFrame, log_path: str, batch_id: int) -> bool:
     return True
 
 
-def read_log(spark: SparkSession, log_path: str, schema: StructType) -> DataFrame:
-    """All published batches, with their batch_id; empty when none yet."""
-    if not storage.exists(spark, log_path) or not any(
-        n.startswith(f"{BATCH_ID}=") for n in storage.list_names(spark, log_path)
-    ):
+def _batches(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the batches published in a folder, in order."""
+    names = storage.list_names(spark, folder) if storage.exists(spark, folder) else []
+    return sorted(int(x.removeprefix(f"{BATCH_ID}=")) for x in names if x.startswith(f"{BATCH_ID}="))
+
+
+def read_log(spark: SparkSession, log_path: str, schema: StructType, after: int = -1) -> DataFrame:
+    """All published batches, or those after a number, with their batch_id; empty when there is none."""
+    paths = [batch_path(log_path, x) for x in _batches(spark, log_path) if x > after]
+    if not paths:
         return spark.createDataFrame([], schema).withColumn(BATCH_ID, F.lit(0).cast("long"))
-    return spark.read.parquet(log_path).select(
-        *[F.col(f.name).cast(f.dataType) for f in schema.fields], F.col(BATCH_ID).cast("long")
-    )
-
-
-def latest(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """The most recent value of each key across batches (update-mode rows
-    carry the full current totals of every key they touch)."""
-    return (
-        log.groupBy(*keys)
-        .agg(F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_v"))
-        .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-    )
+    full = StructType([*schema.fields, StructField(BATCH_ID, LongType())])
+    return spark.read.schema(full).option("basePath", log_path).parquet(*(paths if after >= 0 else [log_path]))
+
+
+def latest(spark: SparkSession, log_path: str, schema: StructType, key: str) -> DataFrame:
+    """The most recent row of each key (update-mode rows carry the full current totals of every key they touch).
+
+    Reads the newest snapshot and the batches since.
+    """
+    snapshots = posixpath.join(log_path, SNAPSHOTS)
+    newest = max(_batches(spark, snapshots), default=-1)
+    rows = read_log(spark, log_path, schema, newest)
+    if newest >= 0:
+        old = spark.read.schema(schema).parquet(batch_path(snapshots, newest))
+        rows = rows.unionByName(old.withColumn(BATCH_ID, F.lit(newest).cast("long")))
+    row = F.max_by(F.struct(*schema.fieldNames()), BATCH_ID).alias("row")
+    return rows.groupBy(key).agg(row).select("row.*")
+
+
+def write_update(df: DataFrame, log_path: str, batch_id: int, key: str, snapshot_every: int = SNAPSHOT_EVERY) -> None:
+    """Publish changed rows as a batch and, every so many batches, a snapshot of all keys.
+
+    So a reader opens a bounded number of batches however long the stream runs.
+    """
+    spark = df.sparkSession
+    write_batch(df, log_path, batch_id)
+    if (batch_id + 1) % snapshot_every == 0:
+        write_batch(latest(spark, log_path, df.schema, key), posixpath.join(log_path, SNAPSHOTS), batch_id)

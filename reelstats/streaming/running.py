@@ -1,11 +1,13 @@
 """Rankings kept current while ratings stream in.
 
-Per-movie (or per-title) totals are Structured Streaming state: a grouped
+Per-movie totals are Structured Streaming state: a grouped
 aggregation with no watermark, so late rows are never dropped however old
 their timestamp, and the state holds one row per key. Each micro-batch emits
 only the keys it changed (update mode) with their full current totals; a
 `foreachBatch` sink logs them per batch, exactly once (see batch_log), and
-the current table is the latest row of each key. The checkpoint folder holds
+the current table is the latest row of each key. Title-grouped counts are those
+totals joined to the catalogue, so a movie with a tenth of all ratings reaches
+the join as one row. The checkpoint folder holds
 offsets and state, so a restarted query resumes without double counting.
 
 For the top-rated list, each batch also publishes a new version of the list:
@@ -21,7 +23,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from reelstats import schemas
 from reelstats.operators import rankings
@@ -30,7 +32,6 @@ from reelstats.sources import storage
 from reelstats.streaming import batch_log
 
 MOVIE_TOTALS = StructType(schemas.MOVIE_STATS.fields[:4])
-TITLE_COUNTS = StructType([StructField("title", StringType()), StructField("review_count", LongType())])
 PUBLISHED = StructType([schemas.MOVIE_STATS["movie_id"], *schemas.TOP_RATED.fields])
 
 
@@ -59,21 +60,6 @@ def movie_totals(ratings: DataFrame) -> DataFrame:
     )
 
 
-def title_counts(ratings: DataFrame, films: DataFrame) -> DataFrame:
-    """Running rating counts per exact title: each streamed rating joins every
-    catalogue row of its id (a static table); null titles count as ''."""
-    catalogue = films.where(F.col("movie_id").isNotNull()).select(
-        "movie_id", F.coalesce("title", F.lit("")).alias("title")
-    )
-    return (
-        ratings.where(F.col("movie_id").isNotNull())
-        .select("movie_id")
-        .join(catalogue, "movie_id")
-        .groupBy("title")
-        .agg(F.count(F.lit(1)).alias("review_count"))
-    )
-
-
 def _start(updates: DataFrame, handle, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
     writer = (
         updates.writeStream.outputMode("update")
@@ -91,16 +77,14 @@ def start_movie_totals(
     """Keep per-movie totals current in the batch log at `log_path`."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch_log.write_batch(batch, log_path, batch_id)
+        batch_log.write_update(batch, log_path, batch_id, "movie_id")
 
     return _start(movie_totals(ratings), handle, checkpoint, available_now, f"movie_totals_{abs(hash(log_path))}")
 
 
 def current_movie_totals(spark: SparkSession, log_path: str) -> DataFrame:
-    log = batch_log.read_log(spark, log_path, MOVIE_TOTALS)
-    return batch_log.latest(log, ["movie_id"], ["review_count", "rated_count", "rating_sum"]).withColumn(
-        "avg_rating", F.try_divide("rating_sum", "rated_count")
-    )
+    totals = batch_log.latest(spark, log_path, MOVIE_TOTALS, "movie_id")
+    return totals.withColumn("avg_rating", F.try_divide("rating_sum", "rated_count"))
 
 
 def popularity_from_totals(films: DataFrame, totals: DataFrame) -> DataFrame:
@@ -112,6 +96,14 @@ def popularity_from_totals(films: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
+def title_popularity_from_totals(films: DataFrame, totals: DataFrame) -> DataFrame:
+    """(review_count, title) per exact title from current totals, ordered; each
+    catalogue row of an id counts its ratings, and a null title is ''."""
+    catalogue = films.select("movie_id", F.coalesce("title", F.lit("")).alias("title"))
+    counts = catalogue.join(totals, "movie_id").groupBy("title").agg(F.sum("review_count").alias("review_count"))
+    return counts.select("review_count", "title").orderBy("review_count", "title")
+
+
 def start_top_rated(
     ratings: DataFrame,
     films: DataFrame,
@@ -128,12 +120,11 @@ def start_top_rated(
     titles = title_by_movie(films)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch_log.write_batch(batch, log_path, batch_id)
+        batch_log.write_update(batch, log_path, batch_id, "movie_id")
         if storage.exists(spark, batch_log.batch_path(published_path, batch_id)):
             return
-        changed = batch_log.read_log(spark, log_path, MOVIE_TOTALS).where(
-            F.col(batch_log.BATCH_ID) == batch_id
-        ).withColumn("avg_rating", F.try_divide("rating_sum", "rated_count"))
+        changed = spark.read.schema(MOVIE_TOTALS).parquet(batch_log.batch_path(log_path, batch_id))
+        changed = changed.withColumn("avg_rating", F.try_divide("rating_sum", "rated_count"))
         entering = (
             changed.where(
                 (F.col("review_count") > F.lit(reviews_above))
@@ -163,19 +154,3 @@ def latest_published(spark: SparkSession, published_path: str, before: int | Non
         return spark.createDataFrame([], PUBLISHED)
     path = batch_log.batch_path(published_path, max(versions))
     return spark.read.schema(PUBLISHED).parquet(path)
-
-
-def start_title_counts(
-    ratings: DataFrame, films: DataFrame, log_path: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Keep per-title rating counts current in the batch log at `log_path`."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch_log.write_batch(batch, log_path, batch_id)
-
-    return _start(title_counts(ratings, films), handle, checkpoint, available_now, f"title_counts_{abs(hash(log_path))}")
-
-
-def current_title_counts(spark: SparkSession, log_path: str) -> DataFrame:
-    log = batch_log.read_log(spark, log_path, TITLE_COUNTS)
-    return batch_log.latest(log, ["title"], ["review_count"]).select("review_count", "title")

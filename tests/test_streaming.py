@@ -91,12 +91,24 @@ def test_running_title_counts(spark, odd_dir, tmp_path, split_ratings):
     films = spark.read.parquet(f"{odd_dir}/films.parquet")
     _stage(split_ratings, source, 5)
     stream = running.read_ratings_stream(spark, source, max_files_per_trigger=2)
-    running.start_title_counts(stream, films, log, ck).awaitTermination()
-    got = running.current_title_counts(spark, log).orderBy("review_count", "title").collect()
+    running.start_movie_totals(stream, log, ck).awaitTermination()
+    got = running.title_popularity_from_totals(films, running.current_movie_totals(spark, log)).collect()
     ratings = spark.read.parquet(f"{odd_dir}/ratings.parquet")
     assert got == rankings.popularity(films, ratings, rankings.BY_TITLE).collect()
 
 
+def test_snapshots_bound_what_is_read(spark, tmp_path):
+    log, schema = str(tmp_path / "log"), "k long, n long"
+    for batch in range(7):
+        changed = spark.createDataFrame([(0, batch), (batch, 10 * batch)] if batch else [(0, 0)], schema)
+        batch_log.write_update(changed, log, batch, "k", snapshot_every=3)
+    rows = batch_log.latest(spark, log, changed.schema, "k")
+    assert sorted(map(tuple, rows.collect())) == [(0, 6), *((k, 10 * k) for k in range(1, 7))]
+    folders = {os.path.basename(os.path.dirname(x)) for x in rows.inputFiles()}
+    assert folders == {"batch_id=5", "batch_id=6"}
+    assert batch_log.read_log(spark, log, changed.schema).count() == 13
+
+
 def test_ingest_resumes_without_loss_or_duplicates(spark, odd_dir, tmp_path):
     lines = spark.read.parquet(f"{odd_dir}/rating_lines.parquet").orderBy("line_no").collect()
     # Three delivered files cut from the real lines, plus a made-up one with a
