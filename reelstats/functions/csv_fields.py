@@ -20,9 +20,10 @@ QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 PLAIN_FIELD = r'[^,"]*+(?:"[^"]*+"[^,"]*+)*+'
 FIELD = f"(?:{QUOTED_FIELD}|{PLAIN_FIELD})"
 
-# Whole numbers with an optional minus sign, and unsigned decimals.
+# Whole numbers with an optional minus sign.
 INTEGER = r"\A-?[0-9]+\z"
-DECIMAL = r"\A[0-9]+(?:\.[0-9]+)?\z"
+# User, movie, rating (unsigned, with an optional fraction, or empty) and time (or empty), each quoted or not.
+RATING_LINE = r'\A("?+)-?[0-9]++\1,("?+)-?[0-9]++\2,("?+)(?:[0-9]++(?:\.[0-9]++)?)?\3,("?+)(?:-?[0-9]++)?\4\z'
 
 
 def line_pattern(n_fields: int) -> str:
@@ -90,12 +91,6 @@ def to_long(value: Column) -> Column:
     return F.when(value.rlike(INTEGER), value.try_cast("bigint"))
 
 
-def to_rating(value: Column) -> Column:
-    """The value as DOUBLE when it is unsigned digits with an optional
-    fraction ('4' reads as 4.0), else null."""
-    return F.when(value.rlike(DECIMAL), value.try_cast("double"))
-
-
 def strip_outer_quotes(value: Column) -> Column:
     """Remove one leading and one trailing double quote, each if present."""
     return F.regexp_replace(value, r'\A"|"\z', "")

@@ -44,7 +44,6 @@ FILM_HEADER = "movieId"
 RATING_HEADER = "userId"
 
 _FILM_FIELDS = 3
-_RATING_FIELDS = 4
 
 
 # What places a line: numbered lines have the first two, lines of files the others until they are numbered.
@@ -159,27 +158,20 @@ def classify_rating_lines(lines: DataFrame, header: str = HEADER_MATCH) -> DataF
     fraction, and a timestamp that is empty (null) or an integer. Spaces,
     'NaN' and words make a line malformed.
     """
-    fields = _split(lines, _RATING_FIELDS)
-    user_id = C.to_long(F.col("_f1"))
-    movie_id = C.to_long(F.col("_f2"))
-    rating = C.to_rating(F.col("_f3"))
-    ts = C.to_long(F.col("_f4"))
-    valid = (
-        F.col("_shaped")
-        & user_id.isNotNull()
-        & movie_id.isNotNull()
-        & ((F.col("_f3") == "") | rating.isNotNull())
-        & ((F.col("_f4") == "") | ts.isNotNull())
-    )
-    return fields.select(
-        *_places(lines),
-        "line",
-        _kind(_first(lines), F.col("_text"), valid, RATING_HEADER, header).alias("kind"),
-        F.when(valid, user_id).alias("user_id"),
-        F.when(valid, movie_id).alias("movie_id"),
-        F.when(valid, rating).alias("rating"),
-        F.when(valid, ts).alias("ts"),
+    places = _places(lines)
+    text = C.strip_cr(F.col("line"))
+    # No field of a valid line has commas or quotes within.
+    values = F.when(text.rlike(C.RATING_LINE), F.split(F.replace(text, F.lit('"'), F.lit("")), ",", -1))
+    field = lambda i: F.get("_values", i)
+    whole = lambda i: field(i).try_cast("bigint")
+    typed = lines.select(*places, "line", values.alias("_values")).select(
+        *places, "line", whole(0).alias("user_id"), whole(1).alias("movie_id"),
+        field(2).try_cast("double").alias("rating"), whole(3).alias("ts"), (field(3) == "").alias("_no_ts"),
     )
+    valid = F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & (F.col("_no_ts") | F.col("ts").isNotNull())
+    judged = typed.withColumn("kind", _kind(_first(lines), text, valid, RATING_HEADER, header))
+    known = [F.when(F.col("kind") == VALID, F.col(x)).alias(x) for x in ("user_id", "movie_id", "rating", "ts")]
+    return judged.select(*places, "line", "kind", *known)
 
 
 def film_rows(lines: DataFrame, header: str = HEADER_MATCH) -> DataFrame:
