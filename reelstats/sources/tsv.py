@@ -7,8 +7,7 @@ in decimal, averages as the shortest decimal that reads back as the same
 double (4.5, 4.083333333333333), so a round trip is exact to the bit.
 
 A result folder is written in parallel (one part file per task). A single
-sorted file is produced from a range-partitioned parallel sort whose ordered
-partitions are concatenated by one final task, then moved into place; the
+sorted file is sorted and written by one task, then moved into place; the
 target must not exist.
 """
 
