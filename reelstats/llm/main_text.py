@@ -1,7 +1,7 @@
 """The main text of web pages, by the distribution of text over lines.
 
 Markup gives way to lines, one for each block of the page. Parts that are never
-the article leave empty lines. Over a sliding window of lines, text lengths are
+the article leave an empty line for each of their blocks and links. Over a sliding window of lines, text lengths are
 summed: where the sum surges from nothing the text begins, where it dives back
 it ends. Of several such stretches the one with most text is the article.
 """
@@ -67,6 +67,8 @@ def page_lines(page: str) -> list[str]:
                 depth += -1 if closes else 1
             if not depth:
                 skipped = None
+            elif within is None and not closes and (name == "a" or name not in INLINE):
+                lines.append("")
             continue
         skipped = None
         if name in ARTICLE:
@@ -81,8 +83,8 @@ def page_lines(page: str) -> list[str]:
                 end_line()
             continue
         if not closes and name not in EMPTY and (name in ASIDE or (name == "header" and within is None) or (name != "body" and MARKED.search(token[4]))):
-            # inside an article, what is left out doesn't end it
-            end_line(1 if within else WINDOW)
+            # inside an article, what is left out doesn't end it; elsewhere, only what has as many blocks or links as a window has lines
+            end_line(0 if within else 1)
             skipped, depth = name, 1
         elif name == "br":
             parts.append(" ")

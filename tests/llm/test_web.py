@@ -50,6 +50,9 @@ def test_main_text_leaves_out_what_is_not_the_article():
 @pytest.mark.parametrize("page, text", [
     ("", ""), ("plain text", "plain text"), ("<nav>only a menu", ""), ("<p>a<p>b &lt; c", "a\nb < c"), ("<article>cut off <b", "cut off <b"),
     ("<nav><a>x</a><article><p>In an open menu</article>", "In an open menu"),
+    ("<article><p>One.</p><aside>a</aside><aside>b</aside><div class='ad'>c</div><form>d</form><p>Two.</p></article>", "One.\nTwo."),
+    ("<div><p>One.</p><div class='ad'><a><img></a></div><p>Two.</p></div>", "One.\nTwo."),
+    ("<p>A shop</p><nav><a>x</a> <a>y</a> <a>z</a></nav><p>The longer text.</p>", "The longer text."),
 ])
 def test_odd_pages(page, text):
     assert "\n".join(densest_stretch(page_lines(page))) == text
