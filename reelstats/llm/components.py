@@ -24,7 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     the smallest node known near it, until all point at their component's
     smallest. The number of links never grows and passes grow with the
     logarithm of a component's diameter. A node with very many links costs one
-    partial minimum for each task. Nodes are of one sortable type; null nodes
+    partial minimum for each task; minima are stored before links are joined to
+    them, so that Spark can split such a node's links among tasks. Nodes are of one sortable type; null nodes
     and links of a node with itself are ignored; no links give no rows.
     """
     work = WorkTables(links)
@@ -32,14 +33,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = _state(now)
     while state[0]:
         both = now.union(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        far = both.where("b > a").join(_nearest(both), "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
-        far = far.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        near = far.join(_nearest(far), "a").select(
+        nearest = work.store(_nearest(both), "nearest")
+        far = both.where("b > a").join(nearest, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
+        far = work.store(far.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "far")
+        nearest_far = work.store(_nearest(far), "nearest")
+        near = far.join(nearest_far, "a").select(
             F.explode(F.array(F.struct("a", F.col("root").alias("b")), F.struct(F.col("b").alias("a"), F.col("root").alias("b")))).alias("link")
         )
         after = work.store(near.select("link.*").where("a != b").distinct(), "links")
         before, state = state, _state(after)
-        work.drop(now)
+        work.drop(now, nearest, far, nearest_far)
         now = after
         if state == before:
             break

@@ -226,16 +226,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
         ),
         "signatures",
     )
-    members = signed.select("set_key", F.explode("bands").alias("band")).distinct()
+    # what many rows are joined to is stored first: only then can Spark split the rows of one key among tasks
+    classes = work.store(
+        signed.where("set_key is not null").groupBy("set_key").agg(
+            F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands")
+        ),
+        "classes",
+    )
+    members = classes.select("set_key", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.count("*").alias("size"), F.min("set_key").alias("a")).where("size > 1")
+    buckets = work.store(buckets, "buckets")
     members = work.store(members.join(buckets, "band").where("set_key != a"), "members")
     pairs = members.select("a", F.col("set_key").alias("b")).distinct()
 
-    classes = signed.where("set_key is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")
-    )
     involved = members.select(F.explode(F.array("a", "set_key")).alias("set_key")).distinct()
-    involved = classes.join(involved, "set_key")
+    involved = classes.drop("bands").join(involved, "set_key")
     sources = texts.join(involved.withColumnRenamed("doc_id", "of"), F.col("doc_id").eqNullSafe(F.col("of")))
     sets = sources.select("set_key", "text").mapInArrow(_full_sets(shingle_words), "set_key long, shingles binary")
     sets = sets.dropDuplicates(["set_key"])  # rows may repeat
@@ -260,12 +265,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     if more.take(1):
         groups = connected_components(links.union(more))
 
-    labels = signed.select("doc_id", "set_key").where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("smallest"))
-    labels = labels.join(groups, labels["set_key"] == groups["node"], "left").select(
-        "set_key", "smallest", F.coalesce("component", "set_key").alias("component")
-    )
-    smallest = labels.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    labels = labels.join(smallest, "component").select("set_key", "component_id")
+    labels = classes.select("set_key", "doc_id").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
+    smallest = work.store(labels.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest")), "smallest")
+    labels = labels.join(smallest, "component", "left").select("set_key", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id"))
+    labels = work.store(labels, "labels")
     result = signed.select("doc_id", "n_shingles", "set_key").join(labels, "set_key", "left")
     component = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     result = result.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
@@ -281,23 +284,17 @@ def _links_across(members: DataFrame, groups: DataFrame, involved: DataFrame, se
     """
     in_group = members.where("size > 2").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
     in_group = in_group.select("band", "set_key", F.coalesce("component", "set_key").alias("component"))
-    weights = in_group.groupBy("component").agg(F.count("*").alias("weight"))
-    in_group = in_group.join(weights, "component")
+    shares = in_group.groupBy("band", "component").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_key")).alias("who"))
     open_buckets = (
-        in_group.groupBy("band")
-        .agg(
-            F.count("*").alias("size"),
-            F.max(F.struct("weight", "component"))["component"].alias("main"),
-            F.min("component").alias("least"), F.max("component").alias("most"),
-            F.bit_xor(F.xxhash64("set_key")).alias("who"),
-        )
-        .where("least != most")
+        shares.groupBy("band")
+        .agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("main"), F.bit_xor("who").alias("who"), F.count("*").alias("components"))
+        .where("components > 1")
     )
     once = open_buckets.groupBy("size", "who").agg(F.min("band").alias("band"), F.first("main").alias("main"))
-    rows = in_group.join(once, "band").withColumn("outside", F.col("component") != F.col("main"))
-    outside = rows.where("outside").groupBy("band").agg(F.count("*").alias("queries"))
+    rows = in_group.join(once, "band").withColumn("outside", F.col("component") != F.col("main.component"))
+    rows = rows.withColumn("queries", F.col("size") - F.col("main.n"))
     blocks = lambda n: F.ceil(F.col(n) / BLOCK_MEMBERS).cast("int")
-    rows = rows.join(outside, "band").select(
+    rows = rows.select(
         "band", "set_key", "component", "outside", blocks("size").alias("t"), blocks("queries").alias("q"),
         F.pmod(F.xxhash64("set_key"), F.lit(1 << 30)).cast("int").alias("deal"),
     )
