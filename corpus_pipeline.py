@@ -18,8 +18,13 @@ from reelstats.sources.parquet import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that have a language, with the one found as ``lang``; those without any letter go."""
+    """Documents that have a language, with the one found as ``lang``; those without any letter go.
+
+    Without labels to learn from, no document can be judged, and all stay as they are.
+    """
     filters = fit_language_filters(docs.where(~held_out("doc_id")))
+    if not filters.languages:
+        return docs
     found = predict_language(docs, filters).where("lang_pred != 'und'")
     return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer as PublicTokenizer
 
+from corpus_pipeline import identify_language
 from reelstats.llm.components import connected_components
 from reelstats.llm.decontamination import best_match, find_benchmark_items
 from reelstats.llm.language import fit_language_filters, predict_language
@@ -151,3 +152,8 @@ def test_empty_tables_give_no_rows(nothing):
         pack_documents(nothing, os.environ["TOKENIZER_DIR"]), find_benchmark_items(nothing, nothing.withColumnRenamed("doc_id", "item_id")),
     ):
         assert found.count() == 0
+
+
+def test_documents_without_labels_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert sorted(x.doc_id for x in identify_language(spark, docs, "").collect()) == [1, 2]
