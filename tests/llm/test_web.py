@@ -93,3 +93,11 @@ def test_long_dialogues_make_several_samples(spark):
     turns = spark.range(1000).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.concat(F.lit("s"), F.col("id") % 2).alias("role"), F.lit("x").alias("text"))
     found = rotate_perspectives(turns, sample_turns=300).collect()
     assert sorted((x.part, x.speaker, x.n_turns) for x in found) == [(i, s, 100 if i == 3 else 300) for i in range(4) for s in ("s0", "s1")]
+
+
+@pytest.mark.parametrize("conv, turn", [(None, "cast(null as long)"), (7, "id % 3")])
+def test_parts_are_bounded_whatever_the_turn_numbers(spark, conv, turn):
+    turns = spark.range(1000).select(F.lit(conv).cast("long").alias("conv_id"), F.expr(turn).alias("turn"), F.lit("ann").alias("role"), F.concat(F.lit("made up "), "id").alias("text"))
+    found = rotate_perspectives(turns, sample_turns=300).orderBy("part").collect()
+    assert [(x.conv_id, x.part, x.n_turns) for x in found] == [(conv, 0, 300), (conv, 1, 300), (conv, 2, 300), (conv, 3, 100)]
+    assert len({x.text[y.start : y.end] for x in found for y in x.trained}) == 1000
