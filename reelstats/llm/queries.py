@@ -16,17 +16,14 @@ from reelstats.llm.near_duplicates import near_duplicates
 from reelstats.llm.packing import pack_documents
 from reelstats.llm.quality import clean_lines, text_statistics
 from reelstats.llm.repeated_passages import remove_repeats
-from reelstats.llm.urls import judge_urls
+from reelstats.llm.urls import host_and_path, judge_urls
 from reelstats.sources import storage
 from reelstats.sources.parquet import read_table
 
 ALLOWED = ("org/", "com/fr/")
 BLOCKED = ("example.org/es/", "example.org/en/1", "com/de/")
-#: Domains of trackers, gambling, spam and adult sites.
-LISTED_DOMAINS = (
-    "ads-track.example.com", "adult-x.example.com", "casino-win.example.com", "casino-win.example.net",
-    "cheap-pills.example.net", "free-bets.example.net", "spam-farm.example.org",
-)
+#: Sites of trackers, gambling, spam and adult content, which go by these names under any ending.
+LISTED_SITES = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
 
 
 def held_out(doc_id: Column | str) -> Column:
@@ -39,10 +36,17 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find_benchmark_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
 
 
+def listed_domains(pages: DataFrame) -> DataFrame:
+    """The domains of listed sites among the hosts of ``pages(url)``."""
+    hosts = pages.select(host_and_path("url")[0].alias("host")).distinct()
+    domain = F.regexp_extract("host", rf"(?:^|\.)((?:{'|'.join(LISTED_SITES)})\..+)", 1)
+    return hosts.select(domain.alias("domain")).where("domain != ''").distinct()
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's address, allowed or blocked."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, LISTED_DOMAINS, ALLOWED, BLOCKED).select("page_id", "host", "path", "rule", "verdict")
+    return judge_urls(pages, listed_domains(pages), ALLOWED, BLOCKED).select("page_id", "host", "path", "rule", "verdict")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

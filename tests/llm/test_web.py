@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelstats.llm.archive import header_value, read_archive, write_archive
 from reelstats.llm.dialogues import rotate_perspectives
 from reelstats.llm.main_text import densest_stretch, extract_main_text, page_lines
+from reelstats.llm.queries import url_verdicts
 from reelstats.llm.urls import build_cascade, judge_urls
 
 
@@ -38,6 +39,14 @@ def test_rules_come_before_lists(spark):
     ]
 
 
+def test_listed_sites_are_blocked_under_any_ending(spark, tmp_path):
+    hosts = ["free-bets.example.com", "www.Free-Bets.other.net", "spam-farm.info", "my-spam-farm.info", "free-bets", "casino-win.example.com"]
+    pages = spark.createDataFrame([(i, f"http://{x}/a") for i, x in enumerate(hosts)], "page_id long, url string")
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    found = url_verdicts(spark, str(tmp_path)).orderBy("page_id").collect()
+    assert [x.verdict for x in found] == ["block", "block", "block", "allow", "allow", "block"]
+
+
 def test_main_text_leaves_out_what_is_not_the_article():
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><ul><li>Home<li>News</ul></nav>
     <div class="cookie-notice">We use cookies on this long and tiresome page, please accept all of them now.</div>
