@@ -1,8 +1,8 @@
 """The main text of web pages, by the distribution of text over lines.
 
 Markup gives way to lines, one for each block of the page. Parts that are never
-the article leave an empty line for each of their blocks and links. Over a sliding window of lines, text lengths are
-summed: where the sum surges from nothing the text begins, where it dives back
+the article leave an empty line for each of their blocks and links, but only one
+if the text of the element around them goes on. Over a sliding window of lines, text lengths are summed: where the sum surges from nothing the text begins, where it dives back
 it ends. Of several such stretches the one with most text is the article.
 """
 
@@ -29,6 +29,9 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 #: Elements whose content is never part of an article.
 ASIDE = frozenset("aside button canvas dialog footer form head iframe menu nav noscript object select svg template textarea".split())
 ARTICLE = frozenset(["article", "main"])
+#: Elements that hold blocks together, and those that set parts of a page apart when they lie in none of them.
+CONTAINERS = frozenset(["div", "section"])
+BORDERS = frozenset("footer header menu nav".split())
 #: Words in an element's class, id or role that mark such content too.
 MARKED = re.compile(
     r"""\b(?:class|id|role)\s*=\s*(?:"[^"]*|'[^']*|)(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"""
@@ -46,10 +49,18 @@ def page_lines(page: str) -> list[str]:
     lines, parts = [], []
     within = skipped = None  # the article's element, and one that is left out, with how deep it is nested
     depth = article_depth = 0
+    around, opened, bare = [0], 0, False  # the open containers, how many there were, and whether text stands in the last one without a block of its own
+    written, homes = 0, set()  # where the last text ends, and the containers that it is a block of
+    gap = None  # the container of all that was left out since, -1 for a border
 
     def end_line(empty: int = 0) -> None:
+        nonlocal written, homes, gap
         if text := " ".join(html.unescape("".join(parts)).split()):
+            here = set(around[-2:] if bare else around[-1:])
+            if gap in homes & here:
+                lines[written:] = [""]
             lines.append(text)
+            written, homes, gap = len(lines), here, None
         parts.clear()
         lines.extend([""] * empty)
 
@@ -74,22 +85,31 @@ def page_lines(page: str) -> list[str]:
         if name in ARTICLE:
             if within is None and not closes:
                 end_line(WINDOW)
-                within, article_depth = name, 1
+                within, article_depth, gap = name, 1, -1
             elif within == name:
                 article_depth += -1 if closes else 1
                 end_line(0 if article_depth else WINDOW)
-                within = within if article_depth else None
+                within, gap = (within, gap) if article_depth else (None, -1)
             else:
                 end_line()
             continue
         if not closes and name not in EMPTY and (name in ASIDE or (name == "header" and within is None) or (name != "body" and MARKED.search(token[4]))):
-            # inside an article, what is left out doesn't end it; elsewhere, only what has as many blocks or links as a window has lines
+            # inside an article, what is left out doesn't end it; elsewhere, only what has as many blocks or links as a window has lines, and no text of its container after it
             end_line(0 if within else 1)
             skipped, depth = name, 1
+            if within is None:
+                parent = -1 if name in BORDERS and len(around) == 1 else around[-1]
+                gap = parent if gap in (None, parent) else -1
         elif name == "br":
             parts.append(" ")
         elif name not in INLINE:
             end_line()
+            bare = name in CONTAINERS and not closes
+            if bare:
+                opened += 1
+                around.append(opened)
+            elif name in CONTAINERS and len(around) > 1:
+                around.pop()
     if skipped is None:
         parts.append(page[at:])
     end_line()

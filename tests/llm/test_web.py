@@ -61,6 +61,10 @@ def test_main_text_leaves_out_what_is_not_the_article():
     ("<nav><a>x</a><article><p>In an open menu</article>", "In an open menu"),
     ("<article><p>One.</p><aside>a</aside><aside>b</aside><div class='ad'>c</div><form>d</form><p>Two.</p></article>", "One.\nTwo."),
     ("<div><p>One.</p><div class='ad'><a><img></a></div><p>Two.</p></div>", "One.\nTwo."),
+    ("<div><p>One.</p><div class='related'><ul><li><a>x</a><li><a>y</a><li><a>z</a></ul></div><p>Two.</p></div>", "One.\nTwo."),
+    ("<body><p>One.</p><aside><p>a<p>b<p>c</aside><aside><p>d<p>e</aside><p>Two.</p>", "One.\nTwo."),
+    ("<div><div>One.</div><aside><p>a<p>b<p>c</aside><div>Two.</div></div>", "One.\nTwo."),
+    ("<div><p>A shop</p></div><aside><p>a<p>b<p>c</aside><div><p>The longer text.</p></div>", "The longer text."),
     ("<p>A shop</p><nav><a>x</a> <a>y</a> <a>z</a></nav><p>The longer text.</p>", "The longer text."),
 ])
 def test_odd_pages(page, text):
