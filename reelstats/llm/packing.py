@@ -1,59 +1,77 @@
 """Packing documents into training sequences of one length, next to documents on like subjects.
 
-Each task goes through its documents in shards of bounded size. A shard has an
-inverted index with BM25 weights of token ids. The document that opens a window
-is the query: its best unused neighbours fill the window, the last one is cut at
-the end, and its rest opens the next window. So windows are full, and what
-stands together in one is related.
+Token ids are terms with BM25 weights, whose rarity is that in the whole corpus.
+All documents are sorted by their rarest terms that enough others have, so
+those that share them meet from anywhere. The document that opens a window is
+the query: its best unused neighbours fill the window, the last one is cut at
+the end, and its rest opens the next window. What fills no window among the
+documents of its first term is sorted again by the next one, and packed with
+whatever is nearest there. So windows are full, and what stands together in one
+is related.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from reelstats.llm.tables import WorkTables
 from reelstats.llm.tokenizing import Tokenizer
 
-#: A shard ends with the document that reaches either.
+#: Documents that are compared at once: a shard ends with the one that reaches either.
 SHARD_DOCUMENTS, SHARD_TOKENS = 512, 4_000_000
-#: Terms of a document that are looked up: those of most weight.
-QUERY_TERMS = 16
+#: Terms that documents are sorted by, and for how many windows a term must have documents to be one.
+SORT_TERMS, TERM_WINDOWS = 8, 4
 K1, B = 1.2, 0.75
 
 
+@dataclass
+class Corpus:
+    """What BM25 weights need to know of all documents."""
+
+    documents: int
+    mean_length: float
+    having: np.ndarray  # for each term, how many documents have it
+
+    def weights(self, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        having = self.having[terms]
+        rarity = np.log1p((self.documents - having + 0.5) / (having + 0.5))
+        return rarity * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / self.mean_length))
+
+    def sort_key(self, ids: np.ndarray, length: int) -> bytes:
+        """The document's rarest terms that enough documents have to fill windows, as bytes that sort like them.
+
+        Rarity is the same for all documents, so those that share such terms have them in the same order.
+        """
+        terms = np.unique(ids)
+        terms = terms[self.having[terms] * self.mean_length >= TERM_WINDOWS * length]
+        return terms[np.argsort(self.having[terms], kind="stable")[:SORT_TERMS]].astype(">u4").tobytes()
+
+
 class ShardIndex:
     """BM25 weights of a shard's terms, by term and by document."""
 
-    def __init__(self, documents: list[np.ndarray]) -> None:
+    def __init__(self, documents: list[np.ndarray], corpus: Corpus) -> None:
         lengths = np.array([len(x) for x in documents])
-        shift = max(1, (len(documents) - 1).bit_length())
-        keys = (np.concatenate(documents).astype(np.uint64) << np.uint64(shift)) | np.repeat(np.arange(len(documents)), lengths).astype(np.uint64)
-        keys.sort()
-        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        counts = np.diff(np.append(first, len(keys)))
-        self.documents = (keys[first] & np.uint64((1 << shift) - 1)).astype(np.int64)
-        terms = keys[first] >> np.uint64(shift)
-        heads = np.flatnonzero(np.append(True, terms[1:] != terms[:-1]))
-        sizes = np.diff(np.append(heads, len(terms)))
-        self.term = np.repeat(np.arange(len(heads)), sizes)
-        self.bounds = np.append(heads, len(terms))
-        rarity = np.log1p((len(documents) - sizes + 0.5) / (sizes + 0.5))[self.term]
-        long = K1 * (1 - B + B * lengths / max(1, lengths.mean()))[self.documents]
-        self.weights = rarity * counts * (K1 + 1) / (counts + long)
-        self.by_document = np.argsort(self.documents, kind="stable")
-        self.edges = np.searchsorted(self.documents[self.by_document], np.arange(len(documents) + 1))
+        keys = (np.repeat(np.arange(len(documents)), lengths).astype(np.uint64) << np.uint64(32)) | np.concatenate(documents).astype(np.uint64)
+        keys, counts = np.unique(keys, return_counts=True)
+        self.documents, terms = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        self.edges = np.searchsorted(self.documents, np.arange(len(documents) + 1))
+        self.weights = corpus.weights(terms, counts, lengths[self.documents])
+        self.terms, self.asked = terms, np.zeros(len(corpus.having), bool)
 
     def neighbours(self, document: int, unused: np.ndarray) -> list[int]:
         """Unused documents that share terms with this one, best first."""
-        own = self.by_document[self.edges[document] : self.edges[document + 1]]
-        if len(own) > QUERY_TERMS:
-            own = own[np.argpartition(-self.weights[own], QUERY_TERMS)[:QUERY_TERMS]]
-        rows = np.concatenate([np.arange(self.bounds[t], self.bounds[t + 1]) for t in self.term[own]])
-        scores = np.bincount(self.documents[rows], self.weights[rows], len(unused)) * unused
+        own = self.terms[self.edges[document] : self.edges[document + 1]]
+        self.asked[own] = True
+        scores = np.bincount(self.documents, self.weights * self.asked[self.terms], len(unused)) * unused
+        self.asked[own] = False
         ranked = np.argsort(-scores, kind="stable")
         return ranked[: np.count_nonzero(scores)].tolist()
 
@@ -66,12 +84,12 @@ class Windows:
         self.done: list[tuple] = []
         self.open: list[tuple] = []
 
-    def place(self, doc_id, ids: np.ndarray) -> bool:
-        """Put a document in; tells whether it opened a window that has space left."""
+    def place(self, doc_id, before: int, ids: np.ndarray, tokens: int) -> bool:
+        """Put in a document, or what is left of it after ``before`` tokens; tells whether it opened a window that has space left."""
         start, opened = 0, not self.offset
         while start < len(ids):
             n = min(self.length - self.offset, len(ids) - start)
-            self.open.append((doc_id, start, ids[start : start + n], len(ids), self.sequence, self.offset))
+            self.open.append((doc_id, before + start, ids[start : start + n], tokens, self.sequence, self.offset))
             start, self.offset = start + n, self.offset + n
             if self.offset == self.length:
                 self.done += self.open
@@ -91,6 +109,11 @@ class Windows:
                 if self.offset == size:
                     left, self.offset, self.sequence = left - size, 0, self.sequence + 1
 
+    def leave(self) -> None:
+        """Give up the window that isn't full: its pieces are in no sequence yet."""
+        self.done += [(*x[:4], None, None) for x in self.open]
+        self.open, self.offset = [], 0
+
     def pieces(self, id_type: pa.DataType) -> pa.RecordBatch:
         rows, self.done = self.done, []
         column = lambda i, kind: pa.array([x[i] for x in rows], kind)
@@ -103,22 +126,45 @@ class Windows:
         )
 
 
-def _fill(windows: Windows, ids: list, documents: list[np.ndarray]) -> None:
+def _fill(windows: Windows, rows: list[tuple], corpus: Corpus) -> None:
     """Place a whole shard: each window's neighbours first, then whatever comes next."""
-    index, unused = ShardIndex(documents), np.ones(len(documents), bool)
+    index, unused = ShardIndex([x[2] for x in rows], corpus), np.ones(len(rows), bool)
     ranked: Iterator[int] = iter(())
     upcoming = 0
-    for _ in documents:
+    for _ in rows:
         document = next((x for x in ranked if unused[x]), None)
         if document is None:
             while not unused[upcoming]:
                 upcoming += 1
             document = upcoming
         unused[document] = False
-        if windows.place(ids[document], documents[document]):
+        if windows.place(*rows[document]):
             ranked = iter(index.neighbours(document, unused) if windows.offset else ())
 
 
+def _describe(tokens: DataFrame, narrow: str) -> Corpus:
+    """Count all documents, their tokens and the documents that have each term: one row a term and task is exchanged."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        having, documents, length = np.zeros(0, np.int64), 0, 0
+        for batch in batches:
+            for ids in batch["ids"]:
+                ids = np.frombuffer(ids.as_buffer(), narrow)
+                if ids.max() >= len(having):
+                    having = np.append(having, np.zeros(int(ids.max()) + 1 - len(having), np.int64))
+                having[np.unique(ids)] += 1
+                documents, length = documents + 1, length + len(ids)
+        terms = np.flatnonzero(having)
+        yield pa.record_batch({"term": pa.array(np.append(terms, [-1, -2])), "n": pa.array(np.append(having[terms], [documents, length]))})
+
+    found = tokens.select("ids").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
+    counts = {x.term: x.n for x in found}
+    documents, length = counts.pop(-1, 0), counts.pop(-2, 0)
+    having = np.zeros(max(counts, default=0) + 1, np.int64)
+    having[list(counts)] = list(counts.values())
+    return Corpus(documents, max(1.0, length / max(1, documents)), having)
+
+
 def pack_documents(docs: DataFrame, tokenizer_dir: str, length: int = 2048, end_id: int = 1) -> DataFrame:
     """All of ``docs(doc_id, text)`` as pieces of sequences of ``length`` tokens.
 
@@ -132,24 +178,59 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, length: int = 2048, end_
     ignored, and an empty table gives no rows.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {id_type}, start long, ids binary, length long, doc_tokens long, sequence_id long, offset long"
+    narrow = "<u2" if end_id < 1 << 16 else "<u4"  # between steps: the vocabulary's own ids, some 50,000, fit 16 bits
+    work = WorkTables(docs)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, windows = Tokenizer(tokenizer_dir), Windows(length, TaskContext.get().partitionId() << 33)
-        ids, documents, tokens, kind = [], [], 0, None
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = Tokenizer(tokenizer_dir)
         for batch in batches:
-            kind = batch.schema.field("doc_id").type
-            for doc_id, found in zip(batch["doc_id"].to_pylist(), tokenizer.texts(batch["text"]), strict=True):
-                ids.append(doc_id), documents.append(np.append(found, np.uint32(end_id)))
-                tokens += len(found) + 1
-                if len(ids) == SHARD_DOCUMENTS or tokens >= SHARD_TOKENS:
-                    _fill(windows, ids, documents)
-                    yield windows.pieces(kind)
-                    ids, documents, tokens = [], [], 0
-        if ids:
-            _fill(windows, ids, documents)
-        if kind is not None:
-            windows.finish()
-            yield windows.pieces(kind)
-
-    schema = f"doc_id {id_type}, start long, ids binary, length long, doc_tokens long, sequence_id long, offset long"
-    return docs.select("doc_id", "text").mapInArrow(pack, schema)
+            ids = [np.append(x, np.uint32(end_id)).astype(narrow) for x in tokenizer.texts(batch["text"])]
+            sizes = pa.array([len(x) for x in ids], pa.int64())
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "start": pa.array(np.zeros(len(ids), np.int64)), "ids": pa.array([x.tobytes() for x in ids], pa.binary()), "doc_tokens": sizes}
+            )
+
+    tokens = work.store(docs.select("doc_id", "text").mapInArrow(tokenize, f"doc_id {id_type}, start long, ids binary, doc_tokens long"), "token-ids")
+    corpus = _describe(tokens, narrow)
+    shared = docs.sparkSession.sparkContext.broadcast(corpus)  # 8 bytes for each id of the vocabulary
+
+    def pack(rows: DataFrame, last: bool) -> DataFrame:
+        skipped = 4 * last  # bytes of the term that documents were sorted by before
+
+        def add_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ids = [np.frombuffer(x.as_buffer(), "<u4" if last else narrow).astype(narrow) for x in batch["ids"]]
+                keys = [shared.value.sort_key(x, length)[skipped:] for x in ids]
+                batch = batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.array([x.tobytes() for x in ids], pa.binary()))
+                yield batch.append_column("key", pa.array(keys, pa.binary()))
+
+        def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            windows = Windows(length, (last << 62) + (TaskContext.get().partitionId() << 33))
+            shard, tokens, term, kind = [], 0, None, None
+            for batch in batches:
+                kind = batch.schema.field("doc_id").type
+                for doc_id, start, ids, doc_tokens, key in zip(*(batch[x].to_pylist() for x in ("doc_id", "start", "ids", "doc_tokens", "key")), strict=True):
+                    if shard and (len(shard) == SHARD_DOCUMENTS or tokens >= SHARD_TOKENS or (not last and key[:4] != term)):
+                        _fill(windows, shard, shared.value)
+                        if not last and key[:4] != term:
+                            windows.leave()
+                        shard, tokens = [], 0
+                        if len(windows.done) >= SHARD_DOCUMENTS:
+                            yield windows.pieces(kind)
+                    term = key[:4]
+                    shard.append((doc_id, start, np.frombuffer(ids, narrow).astype("<u4"), doc_tokens))
+                    tokens += len(shard[-1][2])
+            if shard:
+                _fill(windows, shard, shared.value)
+            if kind is not None:
+                windows.finish() if last else windows.leave()
+                yield windows.pieces(kind)
+
+        keyed = rows.mapInArrow(add_key, f"doc_id {id_type}, start long, ids binary, doc_tokens long, key binary").withColumn("row", F.monotonically_increasing_id())
+        return keyed.repartitionByRange("key", "row").sortWithinPartitions("key", "row").drop("row").mapInArrow(fill, schema)
+
+    related = work.store(pack(tokens, False), "related-windows")
+    work.drop(tokens)
+    rest = related.where("sequence_id is null").select("doc_id", "start", "ids", "doc_tokens")
+    return related.where("sequence_id is not null").unionByName(pack(rest, True))

@@ -113,6 +113,19 @@ def test_packing_holds_every_token_once_and_pads_nothing(docs, rows):
     assert all(n == 256 or n & (n - 1) == 0 for n in ends.values())
 
 
+def test_windows_hold_related_documents_from_anywhere(spark):
+    """Made-up subjects with words of their own, and of each just one document in every partition."""
+    pick = random.Random(8)
+    subjects = [["".join(pick.choices("bcdfgklmnprstvz", k=6)) for _ in range(12)] for _ in range(60)]
+    rows = [(100 * part + i, " ".join(pick.choices(words, k=20))) for part in range(20) for i, words in enumerate(subjects)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 20), "doc_id long, text string")
+    windows: dict = {}
+    for x in pack_documents(docs, os.environ["TOKENIZER_DIR"], length=256).collect():
+        windows.setdefault(x.sequence_id, []).append(x.doc_id % 100)
+    pairs = [a == b for x in windows.values() for i, a in enumerate(x) for b in x[:i]]
+    assert sum(pairs) > 0.6 * len(pairs)
+
+
 def test_languages_of_unseen_documents(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     unseen = F.col("doc_id") % 5 == 0
