@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.archive import header_value, read_archive, write_archive
+from reelstats.llm.collocations import mine_collocations
 from reelstats.llm.decontamination import find_benchmark_items
 from reelstats.llm.dialogues import rotate_perspectives
+from reelstats.llm.divergence import source_divergence
 from reelstats.llm.language import fit_language_filters, predict_language
 from reelstats.llm.main_text import extract_main_text
 from reelstats.llm.near_duplicates import near_duplicates
 from reelstats.llm.packing import pack_documents
 from reelstats.llm.quality import clean_lines, text_statistics
 from reelstats.llm.repeated_passages import remove_repeats
+from reelstats.llm.simhash import simhash_groups
 from reelstats.llm.urls import host_and_path, judge_urls
 from reelstats.sources import storage
 from reelstats.sources.parquet import read_table
@@ -103,3 +106,18 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dialogue_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every dialogue from the view of each of its participants."""
     return rotate_perspectives(read_table(spark, tables_dir, "conversations"))
+
+
+def divergence_of_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language that belong together most."""
+    return mine_collocations(read_table(spark, tables_dir, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate groups of all documents by SimHash, on shingles of three words."""
+    return simhash_groups(read_table(spark, tables_dir, "documents"))
