@@ -38,8 +38,10 @@ MARKED = re.compile(
     r"""comments?|replies|disqus|sidebar|side-bar|widget|related|recommended|share|social|menu|nav\w*|breadcrumbs?|pagination|footer|masthead|site-header|complementary|contentinfo)(?![a-z])""",
     re.IGNORECASE,
 )
+#: A tag that another one cuts off ends there. Nothing is tried twice, so time grows with the page's length.
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*?)>""",
+    r"""<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*+(?:>|\Z)|"""
+    r"""<(/?)([a-z][^\s/<>]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|(?=<))""",
     re.IGNORECASE | re.DOTALL,
 )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +73,13 @@ def test_odd_pages(page, text):
     assert "\n".join(densest_stretch(page_lines(page))) == text
 
 
+@pytest.mark.parametrize("end", ['<a href="' + 'x" y="' * 100_000, "<a " * 100_000, "<a '" * 50_000 + '<a "' * 50_000, "<!" * 100_000])
+def test_cut_off_pages_take_no_longer_than_others(end):
+    started = time.monotonic()
+    assert densest_stretch(page_lines("<p>Text. " + end))[0].startswith("Text.")
+    assert time.monotonic() - started < 2
+
+
 def test_pages_keep_their_other_columns(spark):
     pages = spark.createDataFrame([(1, "<p>a", "own"), (2, None, "own")], "page_id long, html string, text string")
     assert [tuple(x) for x in extract_main_text(pages).collect()] == [(1, "a"), (2, "")]
