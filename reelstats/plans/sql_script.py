@@ -27,7 +27,7 @@ MOVIES = "movies"
 REVIEWS = "reviews"
 
 _CSV_OPTIONS = (
-    "header 'true', sep ',', quote '\"', escape '\"', "
+    "header 'true', lineSep '\\n', sep ',', quote '\"', escape '\"', "
     "ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false', mode 'FAILFAST'"
 )
 

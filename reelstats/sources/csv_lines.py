@@ -63,9 +63,11 @@ def read_split_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def with_split_columns(text: DataFrame) -> DataFrame:
     """Add the file path, name, split start and a row id to a text DataFrame
     (from `spark.read.text`, or a batch of `spark.readStream.text`)."""
+    # File names come percent-encoded, with `+` as itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return text.select(
         F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias("file"),
+        name.alias("file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),

@@ -2,8 +2,8 @@
 
 Batch k is written to `<log>/batch_id=k`, first into a hidden staging folder
 and then moved into place, so the folder exists only when complete. A batch
-that is replayed after a restart finds its folder already present and is
-skipped; a batch interrupted mid-write left only a hidden staging folder,
+that is replayed after a restart finds its folder already present and isn't
+written again; a batch interrupted mid-write left only a hidden staging folder,
 which readers ignore, and is written again. Together with the streaming
 checkpoint this gives every input row exactly one effect.
 """
@@ -75,8 +75,11 @@ def write_update(df: DataFrame, log_path: str, batch_id: int, key: str, snapshot
     """Publish changed rows as a batch and, every so many batches, a snapshot of all keys.
 
     So a reader opens a bounded number of batches however long the stream runs.
+    A batch that is already there is computed all the same: its running totals
+    are part of the stream's state, which is only stored when they are.
     """
     spark = df.sparkSession
-    write_batch(df, log_path, batch_id)
+    if not write_batch(df, log_path, batch_id):
+        df.write.format("noop").mode("overwrite").save()
     if (batch_id + 1) % snapshot_every == 0:
         write_batch(latest(spark, log_path, df.schema, key), posixpath.join(log_path, SNAPSHOTS), batch_id)

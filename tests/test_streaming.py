@@ -57,6 +57,21 @@ def test_running_popularity_resumes_after_stop(spark, odd_dir, tmp_path, split_r
     assert got == rankings.popularity(films, ratings).collect()
 
 
+def test_running_totals_survive_a_stop_before_the_last_commit(spark, odd_dir, tmp_path, split_ratings):
+    """The last batch was published, but the stream stopped before it noted that."""
+    source, log, ck = str(tmp_path / "src"), str(tmp_path / "log"), tmp_path / "ck"
+    films = spark.read.parquet(f"{odd_dir}/films.parquet")
+    for upto in (3, 5):
+        _stage(split_ratings, source, upto)
+        stream = running.read_ratings_stream(spark, source, max_files_per_trigger=1)
+        running.start_movie_totals(stream, log, str(ck)).awaitTermination()
+        if upto == 3:
+            for name in ("2", ".2.crc"):
+                (ck / "commits" / name).unlink()
+    got = running.popularity_from_totals(films, running.current_movie_totals(spark, log)).collect()
+    assert got == rankings.popularity(films, spark.read.parquet(f"{odd_dir}/ratings.parquet")).collect()
+
+
 def test_replayed_batch_is_not_written_twice(spark, tmp_path):
     log = str(tmp_path / "log")
     df = spark.createDataFrame([(1, 2)], "a int, b int")
