@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelstats.sources import storage
 from reelstats.sources.parquet import films, table_path
-from reelstats.streaming import running
+from reelstats.streaming import running, surges
 
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -49,3 +49,24 @@ def streaming_popularity_by_title(spark: SparkSession, tables_dir: str) -> DataF
     stream = running.read_ratings_stream(spark, table_path(tables_dir, "ratings"))
     running.start_movie_totals(stream, log, checkpoint).awaitTermination()
     return running.title_popularity_from_totals(films(spark, tables_dir), running.current_movie_totals(spark, log))
+
+
+def streaming_rating_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks in which a movie got many more ratings than usual, after the whole stream."""
+    checkpoint, work = _folders(spark, "stream-surges")
+    alerts = posixpath.join(work, "alerts")
+    stream = running.read_ratings_stream(spark, table_path(tables_dir, "ratings"))
+    surges.start_surge_alerts(stream, posixpath.join(work, "weeks"), alerts, checkpoint).awaitTermination()
+    return surges.current_alerts(spark, alerts)
+
+
+STREAMING_RATING_SURGES_SQL = """
+WITH weeks AS (
+    SELECT movie_id, CAST(epoch(date_trunc('week', make_timestamp(ts * 1000000))) AS BIGINT) AS week_start, COUNT(*) AS review_count
+    FROM ratings WHERE movie_id IS NOT NULL AND ts IS NOT NULL GROUP BY ALL
+),
+compared AS (
+    SELECT *, COALESCE(SUM(review_count) OVER (PARTITION BY movie_id ORDER BY week_start RANGE BETWEEN 2419200 PRECEDING AND 1 PRECEDING), 0) / 4 AS usual_count
+    FROM weeks
+)
+SELECT * FROM compared WHERE review_count > 10 AND review_count > 3 * usual_count"""

@@ -13,7 +13,7 @@ import posixpath
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _path(spark: SparkSession, path: str):
@@ -93,3 +93,10 @@ def work_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared work root."""
     return posixpath.join(work_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def work_table(df: DataFrame, name: str) -> DataFrame:
+    """`df` written to a table of its own in the shared work folder, and read from there: its lineage ends here."""
+    path = fresh_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -56,7 +56,7 @@ def read_log(spark: SparkSession, log_path: str, schema: StructType, after: int
     return spark.read.schema(full).option("basePath", log_path).parquet(*(paths if after >= 0 else [log_path]))
 
 
-def latest(spark: SparkSession, log_path: str, schema: StructType, key: str) -> DataFrame:
+def latest(spark: SparkSession, log_path: str, schema: StructType, key: str | list[str]) -> DataFrame:
     """The most recent row of each key (update-mode rows carry the full current totals of every key they touch).
 
     Reads the newest snapshot and the batches since.
@@ -71,7 +71,7 @@ def latest(spark: SparkSession, log_path: str, schema: StructType, key: str) ->
     return rows.groupBy(key).agg(row).select("row.*")
 
 
-def write_update(df: DataFrame, log_path: str, batch_id: int, key: str, snapshot_every: int = SNAPSHOT_EVERY) -> None:
+def write_update(df: DataFrame, log_path: str, batch_id: int, key: str | list[str], snapshot_every: int = SNAPSHOT_EVERY) -> None:
     """Publish changed rows as a batch and, every so many batches, a snapshot of all keys.
 
     So a reader opens a bounded number of batches however long the stream runs.
@@ -83,3 +83,9 @@ def write_update(df: DataFrame, log_path: str, batch_id: int, key: str, snapshot
         df.write.format("noop").mode("overwrite").save()
     if (batch_id + 1) % snapshot_every == 0:
         write_batch(latest(spark, log_path, df.schema, key), posixpath.join(log_path, SNAPSHOTS), batch_id)
+
+
+def newest_version(spark: SparkSession, folder: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """The last complete table published in a folder by batch number (only those before a number, if given)."""
+    versions = [x for x in _batches(spark, folder) if before is None or x < before]
+    return spark.read.schema(schema).parquet(batch_path(folder, versions[-1])) if versions else spark.createDataFrame([], schema)
