@@ -31,7 +31,9 @@ def misspelt_titles(films: DataFrame) -> DataFrame:
     left_out = F.expr("if(i = 0, form, concat(substring(form, 1, i - 1), substring(form, i + 1)))")
     index = forms.select("form", "digits", places).select("form", F.xxhash64("digits", left_out).alias("key"), "digits").distinct()
     a, b = (index.select("key", F.col("form").alias(x), F.col("digits").alias(f"{x}_digits")) for x in "ab")
-    pairs = a.join(b, "key").where("a < b and a_digits = b_digits").select("a", "b").distinct().where(_one_error("a", "b"))
+    # Every text also meets itself: the costly comparison comes after the others, never beside them.
+    compared = F.when(F.expr("a < b and a_digits = b_digits"), _one_error("a", "b"))
+    pairs = a.join(b, "key").where(compared).select("a", "b").distinct()
 
     spelt = lambda x: titles.select(F.col("title").alias(f"title_{x}"), F.col("form").alias(x))
     alike = titles.select(F.col("form").alias("a"), F.col("form").alias("b"), F.lit(0).alias("errors")).distinct()
