@@ -1,13 +1,16 @@
 """Packing documents into training sequences of one length, next to documents on like subjects.
 
 Token ids are terms with BM25 weights, whose rarity is that in the whole corpus.
-All documents are sorted by their rarest terms that enough others have, so
-those that share them meet from anywhere. The document that opens a window is
-the query: its best unused neighbours fill the window, the last one is cut at
-the end, and its rest opens the next window. What fills no window among the
-documents of its first term is sorted again by the next one, and packed with
-whatever is nearest there. So windows are full, and what stands together in one
-is related.
+Planning needs only a light row for each document: its length and its distinct
+terms. These rows are sorted by rare terms that enough others have, so documents
+that share them meet from anywhere, and cut into shards with an inverted index
+each.
+
+A shard lays its documents end to end. The document that opens a window is the
+query: its best unused neighbours follow it until the window is full; the last
+one is cut at the end, and its rest opens the next window. So windows are full,
+and what stands together in one is related. A document's place in its shard
+says where it is cut. With that, the token ids are moved once.
 """
 
 from __future__ import annotations
@@ -24,10 +27,14 @@ from pyspark.sql import functions as F
 from reelstats.llm.tables import WorkTables
 from reelstats.llm.tokenizing import Tokenizer
 
-#: Documents that are compared at once: a shard ends with the one that reaches either.
-SHARD_DOCUMENTS, SHARD_TOKENS = 512, 4_000_000
+#: Documents of a shard, on average and at most.
+SHARD_DOCUMENTS, MOST_DOCUMENTS = 1 << 12, 1 << 14
+#: Terms that a query looks up, its rarest ones. With these, nine of the ten best neighbours are those of all terms.
+QUERY_TERMS = 128
 #: Terms that documents are sorted by, and for how many windows a term must have documents to be one.
 SORT_TERMS, TERM_WINDOWS = 8, 4
+#: Neighbours that are ranked at a time.
+RANKED = 64
 K1, B = 1.2, 0.75
 
 
@@ -39,120 +46,103 @@ class Corpus:
     mean_length: float
     having: np.ndarray  # for each term, how many documents have it
 
-    def weights(self, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    def weigh(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A document's terms, the rarest first, and their BM25 weights."""
+        terms, counts = np.unique(ids, return_counts=True)
+        order = np.argsort(self.having[terms], kind="stable")
+        terms, counts = terms[order], counts[order]
         having = self.having[terms]
         rarity = np.log1p((self.documents - having + 0.5) / (having + 0.5))
-        return rarity * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / self.mean_length))
+        return terms, rarity * counts * (K1 + 1) / (counts + K1 * (1 - B + B * len(ids) / self.mean_length))
 
-    def sort_key(self, ids: np.ndarray, length: int) -> bytes:
-        """The document's rarest terms that enough documents have to fill windows, as bytes that sort like them.
+    def sort_key(self, terms: np.ndarray, length: int) -> bytes:
+        """The rarest terms that enough documents have to fill windows, as bytes that sort like them.
 
         Rarity is the same for all documents, so those that share such terms have them in the same order.
         """
-        terms = np.unique(ids)
-        terms = terms[self.having[terms] * self.mean_length >= TERM_WINDOWS * length]
-        return terms[np.argsort(self.having[terms], kind="stable")[:SORT_TERMS]].astype(">u4").tobytes()
+        return terms[self.having[terms] * self.mean_length >= TERM_WINDOWS * length][:SORT_TERMS].astype(">u4").tobytes()
 
 
 class ShardIndex:
-    """BM25 weights of a shard's terms, by term and by document."""
-
-    def __init__(self, documents: list[np.ndarray], corpus: Corpus) -> None:
-        lengths = np.array([len(x) for x in documents])
-        keys = (np.repeat(np.arange(len(documents)), lengths).astype(np.uint64) << np.uint64(32)) | np.concatenate(documents).astype(np.uint64)
-        keys, counts = np.unique(keys, return_counts=True)
-        self.documents, terms = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        self.edges = np.searchsorted(self.documents, np.arange(len(documents) + 1))
-        self.weights = corpus.weights(terms, counts, lengths[self.documents])
-        self.terms, self.asked = terms, np.zeros(len(corpus.having), bool)
-
-    def neighbours(self, document: int, unused: np.ndarray) -> list[int]:
-        """Unused documents that share terms with this one, best first."""
-        own = self.terms[self.edges[document] : self.edges[document + 1]]
-        self.asked[own] = True
-        scores = np.bincount(self.documents, self.weights * self.asked[self.terms], len(unused)) * unused
-        self.asked[own] = False
-        ranked = np.argsort(-scores, kind="stable")
-        return ranked[: np.count_nonzero(scores)].tolist()
-
-
-class Windows:
-    """Windows being filled; finished pieces are taken off with ``pieces``."""
-
-    def __init__(self, length: int, first_id: int) -> None:
-        self.length, self.sequence, self.offset = length, first_id, 0
-        self.done: list[tuple] = []
-        self.open: list[tuple] = []
-
-    def place(self, doc_id, before: int, ids: np.ndarray, tokens: int) -> bool:
-        """Put in a document, or what is left of it after ``before`` tokens; tells whether it opened a window that has space left."""
-        start, opened = 0, not self.offset
-        while start < len(ids):
-            n = min(self.length - self.offset, len(ids) - start)
-            self.open.append((doc_id, before + start, ids[start : start + n], tokens, self.sequence, self.offset))
-            start, self.offset = start + n, self.offset + n
-            if self.offset == self.length:
-                self.done += self.open
-                self.open, self.offset, self.sequence, opened = [], 0, self.sequence + 1, True
-        return opened
-
-    def finish(self) -> None:
-        """Cut the last window into sequences whose lengths are powers of two, so that none needs padding."""
-        left, pieces = self.offset, self.open
-        self.open, self.offset = [], 0
-        for doc_id, start, ids, tokens, _, _ in pieces:
-            while len(ids):
-                size = 1 << (left.bit_length() - 1)
-                n = min(size - self.offset, len(ids))
-                self.done.append((doc_id, start, ids[:n], tokens, self.sequence, self.offset))
-                ids, start, self.offset = ids[n:], start + n, self.offset + n
-                if self.offset == size:
-                    left, self.offset, self.sequence = left - size, 0, self.sequence + 1
-
-    def leave(self) -> None:
-        """Give up the window that isn't full: its pieces are in no sequence yet."""
-        self.done += [(*x[:4], None, None) for x in self.open]
-        self.open, self.offset = [], 0
-
-    def pieces(self, id_type: pa.DataType) -> pa.RecordBatch:
-        rows, self.done = self.done, []
-        column = lambda i, kind: pa.array([x[i] for x in rows], kind)
-        return pa.record_batch(
-            {
-                "doc_id": column(0, id_type), "start": column(1, pa.int64()), "ids": pa.array([x[2].tobytes() for x in rows], pa.binary()),
-                "length": pa.array([len(x[2]) for x in rows], pa.int64()), "doc_tokens": column(3, pa.int64()),
-                "sequence_id": column(4, pa.int64()), "offset": column(5, pa.int64()),
-            }
-        )
+    """An inverted index of a shard: the documents that have each term, with their weights."""
 
+    def __init__(self, terms: list[np.ndarray], weights: list[np.ndarray]) -> None:
+        self.terms = terms
+        flat = np.concatenate(terms)
+        order = np.argsort(flat, kind="stable")
+        self.edges = np.searchsorted(flat[order], np.arange(int(flat.max(initial=0)) + 2))
+        self.documents = np.repeat(np.arange(len(terms)), [len(x) for x in terms])[order]
+        self.weights = np.concatenate(weights).astype(np.float32)[order]
 
-def _fill(windows: Windows, rows: list[tuple], corpus: Corpus) -> None:
-    """Place a whole shard: each window's neighbours first, then whatever comes next."""
-    index, unused = ShardIndex([x[2] for x in rows], corpus), np.ones(len(rows), bool)
+    def neighbours(self, document: int, unused: np.ndarray, most: int = RANKED, terms: int = QUERY_TERMS) -> list[int]:
+        """Unused documents that share terms with this one, best first."""
+        asked = self.terms[document][:terms]
+        spans = [slice(a, b) for a, b in zip(self.edges[asked].tolist(), self.edges[asked.astype(np.int64) + 1].tolist(), strict=True)]
+        if not spans:
+            return []
+        found = np.concatenate([self.documents[x] for x in spans])
+        scores = np.bincount(found, np.concatenate([self.weights[x] for x in spans]), len(unused)) * unused
+        best = np.argpartition(-scores, most)[:most] if len(scores) > most else np.arange(len(scores))
+        best = best[scores[best] > 0]
+        return best[np.lexsort((best, -scores[best]))].tolist()
+
+
+def lay_out(index: ShardIndex, sizes: list[int], length: int) -> Iterator[tuple[int, int]]:
+    """Every document of a shard with its place, the tokens before it."""
+    unused, place, upcoming, seed = np.ones(len(sizes), bool), 0, 0, None
     ranked: Iterator[int] = iter(())
-    upcoming = 0
-    for _ in rows:
+    for _ in sizes:
         document = next((x for x in ranked if unused[x]), None)
+        if document is None and seed is not None:
+            ranked = iter(index.neighbours(seed, unused))
+            document = next(ranked, None)
         if document is None:
             while not unused[upcoming]:
                 upcoming += 1
-            document = upcoming
+            document, seed = upcoming, None
         unused[document] = False
-        if windows.place(*rows[document]):
-            ranked = iter(index.neighbours(document, unused) if windows.offset else ())
+        yield document, place
+        opens = place % length == 0 or place // length != (place + sizes[document]) // length
+        place += sizes[document]
+        if opens:
+            seed, ranked = (document if place % length else None), iter(())
+
+
+def pieces(place: int, size: int, total: int, length: int) -> Iterator[tuple[int, int, int, int]]:
+    """Where a document is cut: start, length, number of the sequence and offset there.
+
+    What is left over at the end of ``total`` tokens makes sequences whose
+    lengths are powers of two, so that none needs padding.
+    """
+    start, whole = 0, total // length
+    while start < size:
+        at = place + start
+        if at < whole * length:
+            sequence, room, offset = at // length, length, at % length
+        else:
+            offset, left, sequence = at - whole * length, total % length, whole
+            room = 1 << (left.bit_length() - 1)
+            while offset >= room:
+                offset, left, sequence = offset - room, left - room, sequence + 1
+                room = 1 << (left.bit_length() - 1)
+        n = min(room - offset, size - start)
+        yield start, n, sequence, offset
+        start += n
 
 
 def _describe(tokens: DataFrame, narrow: str) -> Corpus:
     """Count all documents, their tokens and the documents that have each term: one row a term and task is exchanged."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        having, documents, length = np.zeros(0, np.int64), 0, 0
+        having, documents, length = np.zeros(1 << 16, np.int64), 0, 0
         for batch in batches:
             for ids in batch["ids"]:
                 ids = np.frombuffer(ids.as_buffer(), narrow)
                 if ids.max() >= len(having):
                     having = np.append(having, np.zeros(int(ids.max()) + 1 - len(having), np.int64))
-                having[np.unique(ids)] += 1
+                there = np.zeros(len(having), bool)
+                there[ids] = True
+                having += there
                 documents, length = documents + 1, length + len(ids)
         terms = np.flatnonzero(having)
         yield pa.record_batch({"term": pa.array(np.append(terms, [-1, -2])), "n": pa.array(np.append(having[terms], [documents, length]))})
@@ -165,6 +155,47 @@ def _describe(tokens: DataFrame, narrow: str) -> Corpus:
     return Corpus(documents, max(1.0, length / max(1, documents)), having)
 
 
+def _plan(tokens: DataFrame, corpus: Corpus, narrow: str, length: int) -> DataFrame:
+    """For each row of ``tokens(row, ids)`` its ``shard``, its ``place`` there and the shard's ``total`` of tokens."""
+    shared = tokens.sparkSession.sparkContext.broadcast(corpus)  # 8 bytes for each id of the vocabulary
+
+    def lighten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for ids in batch["ids"]:
+                ids = np.frombuffer(ids.as_buffer(), narrow)
+                terms, weights = shared.value.weigh(ids)
+                found.append((len(ids), terms.tobytes(), weights.astype(np.float16).tobytes(), shared.value.sort_key(terms, length)))
+            columns = [pa.array([x[i] for x in found], kind) for i, kind in enumerate((pa.int64(), pa.binary(), pa.binary(), pa.binary()))]
+            yield pa.record_batch([batch["row"], *columns], ["row", "size", "terms", "weights", "key"])
+
+    def shard_plan(rows: list, number: int) -> pa.RecordBatch:
+        index = ShardIndex([np.frombuffer(x[2], narrow) for x in rows], [np.frombuffer(x[3], np.float16) for x in rows])
+        sizes = [x[1] for x in rows]
+        laid = list(lay_out(index, sizes, length))
+        constant = lambda x: pa.array(np.full(len(rows), x, np.int64))
+        return pa.record_batch(
+            [pa.array([rows[i][0] for i, _ in laid], pa.int64()), constant(number), pa.array([x for _, x in laid], pa.int64()), constant(sum(sizes))],
+            ["row", "shard", "place", "total"],
+        )
+
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, number = [], TaskContext.get().partitionId() << 8
+        for batch in batches:
+            for row in zip(*(batch[x].to_pylist() for x in ("row", "size", "terms", "weights")), strict=True):
+                rows.append(row)
+                if len(rows) == MOST_DOCUMENTS:
+                    yield shard_plan(rows, number)
+                    rows, number = [], number + 1
+        if rows:
+            yield shard_plan(rows, number)
+
+    light = tokens.select("row", "ids").mapInArrow(lighten, "row long, size long, terms binary, weights binary, key binary")
+    shards = -(-corpus.documents // SHARD_DOCUMENTS)
+    sorted_rows = light.repartitionByRange(max(1, shards), "key", "row").sortWithinPartitions("key", "row")
+    return sorted_rows.mapInArrow(plan, "row long, shard long, place long, total long")
+
+
 def pack_documents(docs: DataFrame, tokenizer_dir: str, length: int = 2048, end_id: int = 1) -> DataFrame:
     """All of ``docs(doc_id, text)`` as pieces of sequences of ``length`` tokens.
 
@@ -173,64 +204,35 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, length: int = 2048, end_
     ``doc_tokens``, ``sequence_id`` and ``offset`` (its place there).
     ``tokenizer_dir`` holds ``byte_bpe_50k.tiktoken``, on every machine. Each
     document ends with ``end_id``; a null or empty text is that id alone. Every
-    sequence is full, but for the last few of a task, which are as long as some
-    power of two. Repeated rows are packed each on their own, other columns are
-    ignored, and an empty table gives no rows.
+    sequence is full, but for the last few of a shard, which are as long as some
+    power of two. Whole texts are packed, however long. Repeated rows are packed
+    each on their own, other columns are ignored, and an empty table gives no
+    rows.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, start long, ids binary, length long, doc_tokens long, sequence_id long, offset long"
     narrow = "<u2" if end_id < 1 << 16 else "<u4"  # between steps: the vocabulary's own ids, some 50,000, fit 16 bits
     work = WorkTables(docs)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer(tokenizer_dir)
         for batch in batches:
-            ids = [np.append(x, np.uint32(end_id)).astype(narrow) for x in tokenizer.texts(batch["text"])]
-            sizes = pa.array([len(x) for x in ids], pa.int64())
-            yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "start": pa.array(np.zeros(len(ids), np.int64)), "ids": pa.array([x.tobytes() for x in ids], pa.binary()), "doc_tokens": sizes}
-            )
-
-    tokens = work.store(docs.select("doc_id", "text").mapInArrow(tokenize, f"doc_id {id_type}, start long, ids binary, doc_tokens long"), "token-ids")
-    corpus = _describe(tokens, narrow)
-    shared = docs.sparkSession.sparkContext.broadcast(corpus)  # 8 bytes for each id of the vocabulary
-
-    def pack(rows: DataFrame, last: bool) -> DataFrame:
-        skipped = 4 * last  # bytes of the term that documents were sorted by before
-
-        def add_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                ids = [np.frombuffer(x.as_buffer(), "<u4" if last else narrow).astype(narrow) for x in batch["ids"]]
-                keys = [shared.value.sort_key(x, length)[skipped:] for x in ids]
-                batch = batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.array([x.tobytes() for x in ids], pa.binary()))
-                yield batch.append_column("key", pa.array(keys, pa.binary()))
-
-        def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            windows = Windows(length, (last << 62) + (TaskContext.get().partitionId() << 33))
-            shard, tokens, term, kind = [], 0, None, None
-            for batch in batches:
-                kind = batch.schema.field("doc_id").type
-                for doc_id, start, ids, doc_tokens, key in zip(*(batch[x].to_pylist() for x in ("doc_id", "start", "ids", "doc_tokens", "key")), strict=True):
-                    if shard and (len(shard) == SHARD_DOCUMENTS or tokens >= SHARD_TOKENS or (not last and key[:4] != term)):
-                        _fill(windows, shard, shared.value)
-                        if not last and key[:4] != term:
-                            windows.leave()
-                        shard, tokens = [], 0
-                        if len(windows.done) >= SHARD_DOCUMENTS:
-                            yield windows.pieces(kind)
-                    term = key[:4]
-                    shard.append((doc_id, start, np.frombuffer(ids, narrow).astype("<u4"), doc_tokens))
-                    tokens += len(shard[-1][2])
-            if shard:
-                _fill(windows, shard, shared.value)
-            if kind is not None:
-                windows.finish() if last else windows.leave()
-                yield windows.pieces(kind)
-
-        keyed = rows.mapInArrow(add_key, f"doc_id {id_type}, start long, ids binary, doc_tokens long, key binary").withColumn("row", F.monotonically_increasing_id())
-        return keyed.repartitionByRange("key", "row").sortWithinPartitions("key", "row").drop("row").mapInArrow(fill, schema)
-
-    related = work.store(pack(tokens, False), "related-windows")
-    work.drop(tokens)
-    rest = related.where("sequence_id is null").select("doc_id", "start", "ids", "doc_tokens")
-    return related.where("sequence_id is not null").unionByName(pack(rest, True))
+            ids = [np.append(x, np.uint32(end_id)).astype(narrow).tobytes() for x in tokenizer.texts(batch["text"])]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, owners = [], []
+            for i, (ids, shard, place, total) in enumerate(zip(batch["ids"], *(batch[x].to_pylist() for x in ("shard", "place", "total")), strict=True)):
+                ids = np.frombuffer(ids.as_buffer(), narrow).astype("<u4")
+                for start, n, sequence, offset in pieces(place, len(ids), total, length):
+                    found.append((start, ids[start : start + n].tobytes(), n, len(ids), (shard << 32) + sequence, offset))
+                    owners.append(i)
+            names = ["start", "ids", "length", "doc_tokens", "sequence_id", "offset"]
+            columns = [pa.array([x[i] for x in found], pa.binary() if name == "ids" else pa.int64()) for i, name in enumerate(names)]
+            yield pa.record_batch([batch["doc_id"].take(pa.array(owners, pa.int64())), *columns], ["doc_id", *names])
+
+    tokens = docs.select("doc_id", "text").mapInArrow(tokenize, f"doc_id {id_type}, ids binary")
+    tokens = work.store(tokens.withColumn("row", F.monotonically_increasing_id()), "token-ids")
+    plan = work.store(_plan(tokens, _describe(tokens, narrow), narrow, length), "packing-plan")
+    schema = f"doc_id {id_type}, start long, ids binary, length long, doc_tokens long, sequence_id long, offset long"
+    return tokens.join(plan, "row").select("doc_id", "ids", "shard", "place", "total").mapInArrow(cut, schema)

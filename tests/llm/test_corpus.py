@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer as PublicTokenizer
 
 from corpus_pipeline import identify_language
+from reelstats.llm import packing
 from reelstats.llm.components import connected_components
 from reelstats.llm.decontamination import best_match, find_benchmark_items
 from reelstats.llm.language import fit_language_filters, predict_language
@@ -170,3 +171,32 @@ def test_empty_tables_give_no_rows(nothing):
 def test_documents_without_labels_stay(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
     assert sorted(x.doc_id for x in identify_language(spark, docs, "").collect()) == [1, 2]
+
+
+def test_neighbours_are_those_of_a_full_ranking(spark, sf_small):
+    """The best ten by BM25 over all terms and documents, against those that the index finds by a query's rare terms."""
+    texts = spark.read.parquet(f"{sf_small}/documents.parquet").select("text").toArrow()["text"].combine_chunks()
+    documents = [x for x in packing.Tokenizer(os.environ["TOKENIZER_DIR"]).texts(texts) if len(x)]
+    having = np.bincount(np.concatenate([np.unique(x) for x in documents]), minlength=1 << 16)
+    corpus = packing.Corpus(len(documents), np.mean([len(x) for x in documents]), having)
+    weighed = [corpus.weigh(x) for x in documents]
+    index = packing.ShardIndex([x for x, _ in weighed], [x for _, x in weighed])
+    shares = []
+    for seed in range(0, len(documents), 10):
+        unused = np.arange(len(documents)) != seed
+        best = {*index.neighbours(seed, unused, 10, terms=1 << 16)}
+        shares.append(len(best & {*index.neighbours(seed, unused, 10)}) / max(1, len(best)))
+    assert np.mean(shares) >= 0.9
+
+
+def test_pieces_fill_sequences_and_leave_powers_of_two():
+    for total in (1, 7, 16, 39, 64, 93):
+        filled: dict = {}
+        for place in range(0, total, 5):
+            size = min(5, total - place)
+            cuts = list(packing.pieces(place, size, total, 16))
+            assert sum(x[1] for x in cuts) == size
+            for _, n, sequence, offset in cuts:
+                assert filled.get(sequence, 0) == offset
+                filled[sequence] = offset + n
+        assert sum(filled.values()) == total and all(n == 16 or n & (n - 1) == 0 for n in filled.values())
