@@ -16,6 +16,9 @@ from reelstats.llm.repeated_passages import remove_repeats
 from reelstats.llm.tables import WorkTables
 from reelstats.sources.parquet import read_table
 
+#: Words that a benchmark item must have to be looked for.
+ITEM_WORDS = 8
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that have a language, with the one found as ``lang``; those without any letter go.
@@ -43,8 +46,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    leaks = find_benchmark_items(docs, read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("_leak")).distinct()
+    """Documents that contain no benchmark item of ``ITEM_WORDS`` words or more; shorter ones may stand anywhere by chance."""
+    items = read_table(spark, sf_dir, "benchmark").where(F.regexp_count("text", F.lit(r"\S+")) >= ITEM_WORDS)
+    leaks = find_benchmark_items(docs, items).select(F.col("doc_id").alias("_leak")).distinct()
+    leaks = WorkTables(docs).store(leaks, "leaks")  # of known size, so that the documents need not be exchanged for a few ids
     return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("_leak")), "left_anti")
 
 
