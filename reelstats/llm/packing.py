@@ -191,9 +191,11 @@ def _plan(tokens: DataFrame, corpus: Corpus, narrow: str, length: int) -> DataFr
             yield shard_plan(rows, number)
 
     light = tokens.select("row", "ids").mapInArrow(lighten, "row long, size long, terms binary, weights binary, key binary")
+    work = WorkTables(tokens)
+    light = work.store(light, "light-rows")  # sorting by ranges reads them twice
     shards = -(-corpus.documents // SHARD_DOCUMENTS)
     sorted_rows = light.repartitionByRange(max(1, shards), "key", "row").sortWithinPartitions("key", "row")
-    return sorted_rows.mapInArrow(plan, "row long, shard long, place long, total long")
+    return work.finish(sorted_rows.mapInArrow(plan, "row long, shard long, place long, total long"), "packing-plan")
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str, length: int = 2048, end_id: int = 1) -> DataFrame:
@@ -233,6 +235,6 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, length: int = 2048, end_
 
     tokens = docs.select("doc_id", "text").mapInArrow(tokenize, f"doc_id {id_type}, ids binary")
     tokens = work.store(tokens.withColumn("row", F.monotonically_increasing_id()), "token-ids")
-    plan = work.store(_plan(tokens, _describe(tokens, narrow), narrow, length), "packing-plan")
+    plan = _plan(tokens, _describe(tokens, narrow), narrow, length)
     schema = f"doc_id {id_type}, start long, ids binary, length long, doc_tokens long, sequence_id long, offset long"
     return tokens.join(plan, "row").select("doc_id", "ids", "shard", "place", "total").mapInArrow(cut, schema)
