@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 
 import pytest
@@ -113,13 +114,24 @@ def test_each_speaker_is_the_assistant_once(spark):
 
 def test_long_dialogues_make_several_samples(spark):
     turns = spark.range(1000).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.concat(F.lit("s"), F.col("id") % 2).alias("role"), F.lit("x").alias("text"))
-    found = rotate_perspectives(turns, sample_turns=300).collect()
+    found = rotate_perspectives(turns, sample_turns=300, context_turns=0).collect()
     assert sorted((x.part, x.speaker, x.n_turns) for x in found) == [(i, s, 100 if i == 3 else 300) for i in range(4) for s in ("s0", "s1")]
 
 
+def test_later_samples_know_the_system_turn_and_what_was_said_last(spark):
+    rows = [(1, i, "system" if i in (0, 290) else "ann" if i % 2 else "bob", f"made up {i}") for i in range(600)] + [(2, 0, "ann", "short")]
+    found = rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), 256, 8).collect()
+    turns = {(x.conv_id, x.part): re.findall(r"made up (\d+)|short", x.text) for x in found}
+    assert turns == {
+        (1, 0): [str(i) for i in range(256)], (1, 1): ["0", *map(str, range(248, 512))], (1, 2): ["0", *map(str, range(504, 600))], (2, 0): [""],
+    }
+    trained = sorted(x.text[y.start : y.end] for x in found for y in x.trained)
+    assert trained == sorted(f"{text}<|im_end|>" for *_, role, text in rows if role != "system")
+
+
 @pytest.mark.parametrize("conv, turn", [(None, "cast(null as long)"), (7, "id % 3")])
 def test_parts_are_bounded_whatever_the_turn_numbers(spark, conv, turn):
     turns = spark.range(1000).select(F.lit(conv).cast("long").alias("conv_id"), F.expr(turn).alias("turn"), F.lit("ann").alias("role"), F.concat(F.lit("made up "), "id").alias("text"))
-    found = rotate_perspectives(turns, sample_turns=300).orderBy("part").collect()
+    found = rotate_perspectives(turns, sample_turns=300, context_turns=0).orderBy("part").collect()
     assert [(x.conv_id, x.part, x.n_turns) for x in found] == [(conv, 0, 300), (conv, 1, 300), (conv, 2, 300), (conv, 3, 100)]
     assert len({x.text[y.start : y.end] for x in found for y in x.trained}) == 1000
