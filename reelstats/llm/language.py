@@ -1,6 +1,6 @@
 """Language identification with Bloom filters over letter sequences, one bit for each language.
 
-Every slot of the filter holds a bitmask of languages. A sequence of bytes sets
+Every slot of the filter holds a bitmask of languages, in one number for each 64 of them. A sequence of bytes sets
 its languages' bits in a few slots; looked up, the AND of those slots gives all
 languages that have it at once. A text's language is the one with the most of
 its sequences, after taking off what would hit by chance.
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from reelstats.llm.words import PLAIN, mix, text_blocks
 GRAM_BYTES = 4
 SLOTS_LOG2 = 19
 PROBES = 3
-MOST_LANGUAGES = 64
+MASK_BITS = 64
 
 _LETTERS = PLAIN.copy()
 _LETTERS[48:58] = 32
@@ -52,25 +53,31 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
     return [((spread >> np.uint64(20 * i)) & np.uint64((1 << SLOTS_LOG2) - 1)).astype(np.int64) for i in range(PROBES)]
 
 
+def _bit(masks: np.ndarray, language: int) -> np.ndarray:
+    return (masks >> np.uint64(language % MASK_BITS)).astype(np.int64) & 1
+
+
 @dataclass
 class LanguageFilters:
+    """Languages by name, and their bits: a row of slots for each ``MASK_BITS`` languages."""
+
     languages: list[str]
     masks: np.ndarray
 
+    @cached_property
     def chance(self) -> np.ndarray:
         """For each language, how often a sequence that it lacks still hits."""
-        return np.array([np.mean((self.masks >> np.uint64(i)) & np.uint64(1)) ** PROBES for i in range(len(self.languages))])
+        return np.array([np.mean(_bit(self.masks[i // MASK_BITS], i)) ** PROBES for i in range(len(self.languages))])
 
     def shares(self, grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each text and language, the share of sequences that the language has, without chance hits."""
-        found = np.full(len(grams), np.uint64((1 << len(self.languages)) - 1) if len(self.languages) < 64 else ~np.uint64(0))
-        for slots in _slots(grams):
-            found &= self.masks[slots]
         counts = np.empty((len(bounds) - 1, len(self.languages)))
+        slots = _slots(grams)
         for i in range(len(self.languages)):
-            counts[:, i] = np.add.reduceat((found >> np.uint64(i)).astype(np.int64) & 1, bounds[:-1])
-        chance = self.chance()
-        return np.clip((counts / np.diff(bounds)[:, None] - chance) / np.maximum(1 - chance, 1e-9), 0, 1)
+            if i % MASK_BITS == 0:
+                found = np.bitwise_and.reduce([self.masks[i // MASK_BITS][x] for x in slots])
+            counts[:, i] = np.add.reduceat(_bit(found, i), bounds[:-1])
+        return np.clip((counts / np.diff(bounds)[:, None] - self.chance) / np.maximum(1 - self.chance, 1e-9), 0, 1)
 
 
 def fit_language_filters(labelled: DataFrame, per_language: int = 2000, least_rate: float = 5e-5, least_share: float = 0.2) -> LanguageFilters:
@@ -82,14 +89,11 @@ def fit_language_filters(labelled: DataFrame, per_language: int = 2000, least_ra
     without any others, no language is learnt.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).orderBy("lang").take(MOST_LANGUAGES + 1)}
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages")
+    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}  # a row for each language
     if not sizes:
-        return LanguageFilters([], np.zeros(1 << SLOTS_LOG2, np.uint64))
-    picked = F.lit(False)
-    for lang, n in sizes.items():
-        picked |= (F.col("lang") == lang) & (F.pmod(F.xxhash64("text"), F.lit(n)) < per_language)
+        return LanguageFilters([], np.zeros((0, 1 << SLOTS_LOG2), np.uint64))
+    of_language = lambda numbers: F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair])[F.col("lang")]
+    picked = F.pmod(F.xxhash64("text"), of_language(sizes)) < per_language
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,14 +108,13 @@ def fit_language_filters(labelled: DataFrame, per_language: int = 2000, least_ra
 
     counts = labelled.where(picked).mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    rate = F.col("n") / F.create_map(*[F.lit(x) for pair in totals.items() for x in pair])[F.col("lang")]
-    common: pd.DataFrame = counts.select("lang", "gram", rate.alias("rate")).where(F.col("rate") >= least_rate).toPandas()  # under 1 / least_rate rows a language
+    common: pd.DataFrame = counts.select("lang", "gram", (F.col("n") / of_language(totals)).alias("rate")).where(F.col("rate") >= least_rate).toPandas()  # under 1 / least_rate rows a language
     common = common[common["rate"] >= least_share * common.groupby("gram")["rate"].transform("max")]
     languages = sorted(sizes)
-    masks = np.zeros(1 << SLOTS_LOG2, np.uint64)
+    masks = np.zeros((-(-len(languages) // MASK_BITS), 1 << SLOTS_LOG2), np.uint64)
     for i, lang in enumerate(languages):
         for slots in _slots(common.loc[common["lang"] == lang, "gram"].to_numpy(np.uint64)):
-            masks[slots] |= np.uint64(1 << i)
+            masks[i // MASK_BITS, slots] |= np.uint64(1 << i % MASK_BITS)
     return LanguageFilters(languages, masks)
 
 
@@ -126,7 +129,7 @@ def predict_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     docs = docs.drop("lang_pred", "score")
     if not filters.languages:
         return docs.withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0)})
-    shared = docs.sparkSession.sparkContext.broadcast(filters)  # 8 bytes for each of 2**SLOTS_LOG2 slots
+    shared = docs.sparkSession.sparkContext.broadcast(filters)  # 8 bytes for each of 2**SLOTS_LOG2 slots and 64 languages
     names = np.array(filters.languages, object)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
