@@ -6,6 +6,8 @@ boilerplate. What is left is the text; documents that lose too much go.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +16,26 @@ SPACE = r"\x20\x09-\x0D"
 SYMBOLS = r"[#*$%&|<>]"
 #: Marks that sentences have few of: menus, tables, shouting and decoration have one for every word or so.
 MARKS = r"[!#*$%&|<>=_~^»›·•]"
-NAVIGATION = (
-    r"(?i)^\W*(home|menu|search|log ?in|log ?out|sign ?(in|up)|register|subscribe|share( this)?|tweet|print|next|previous|back( to top)?|read more|"
-    r"skip to (main )?content|contact( us)?|about( us)?|site ?map)\W*$"
+#: Menu entries and notices in English, German, French and Spanish, as patterns.
+MENU_ENTRIES = (
+    r"home|menu|search|log ?in|log ?out|sign ?(in|up)|register|subscribe|share( this)?|tweet|print|next|previous|back( to top)?|read more|"
+    r"skip to (main )?content|contact( us)?|about( us)?|site ?map|"
+    r"startseite|menü|suche|anmelden|abmelden|registrieren|abonnieren|teilen|drucken|weiter|zurück|nach oben|weiterlesen|mehr lesen|"
+    r"zum inhalt( springen)?|kontakt|über uns|impressum|"
+    r"accueil|recherche(r)?|connexion|déconnexion|se connecter|s['’]inscrire|s['’]abonner|partager|imprimer|suivant|précédent|retour|haut de page|"
+    r"lire la suite|aller au contenu|(nous )?contacter|contactez-nous|à propos|plan du site|mentions légales|"
+    r"inicio|menú|buscar|iniciar sesión|cerrar sesión|regístrate|registrarse|suscribirse|compartir|imprimir|siguiente|anterior|volver( arriba)?|"
+    r"leer más|saltar al contenido|contacto|sobre nosotros|quiénes somos|mapa del sitio|aviso legal"
 )
-BOILERPLATE = (
-    r"(?i)\b(all rights reserved|terms (of (use|service)|and conditions)|privacy policy|(we|site) uses? cookies|accept (all )?cookies|"
-    r"enable javascript|lorem ipsum|licensed under)\b"
+NOTICES = (
+    r"all rights reserved|terms (of (use|service)|and conditions)|privacy policy|(we|site) uses? cookies|accept (all )?cookies|"
+    r"enable javascript|lorem ipsum|licensed under|"
+    r"alle rechte vorbehalten|allgemeine geschäftsbedingungen|nutzungsbedingungen|datenschutzerklärung|verwende[nt] cookies|(alle )?cookies akzeptieren|"
+    r"tous droits réservés|conditions (générales )?(de vente|d['’]utilisation)|politique de confidentialité|utilis(e|ons) des cookies|accepter (tous )?les cookies|"
+    r"todos los derechos reservados|términos y condiciones|condiciones de uso|política de privacidad|utiliza(mos)? cookies|aceptar (todas )?las cookies"
 )
+NAVIGATION = rf"(?iu)^[^\pL\pN]*({MENU_ENTRIES})[^\pL\pN]*$"
+BOILERPLATE = rf"(?iu)(?<!\pL)({NOTICES})(?!\pL)"
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -33,7 +47,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     first time included. A null text counts as empty.
 
     Runs of three are compared by hash. Sorted together with their places, in
-    one number, equal ones come to lie side by side.
+    one number, equal ones come to lie side by side. The place takes bits of the
+    hash, more of them the longer the text; so the few runs found that way are
+    sorted again by their whole hashes.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     counted = docs.withColumns(
@@ -47,20 +63,21 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     counted = counted.withColumn("_count_bits", F.ceil(F.log2(n + F.lit(2))).cast("int"))
     low = F.expr("shiftleft(1L, _count_bits) - 1L")
 
-    def run(i: Column) -> Column:
-        hashed = F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
-        return hashed.bitwiseAND(F.bitwise_not(low)).bitwiseOR(i.cast("long"))
-
-    runs = F.when(n >= 3, F.sort_array(F.transform(F.sequence(F.lit(0), F.greatest(n - 3, F.lit(0))), run)))
-    counted = counted.withColumn("_count_runs", runs)
-    runs = F.col("_count_runs")
+    hashed = lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
+    place = lambda x: x.bitwiseAND(low)
 
-    def repeats(x: Column, i: Column) -> Column:
-        same = lambda other: F.coalesce(x.bitwiseXOR(other).bitwiseAND(F.bitwise_not(low)) == 0, F.lit(False))
-        return same(F.get(runs, i + 1)) | ((i > 0) & same(F.get(runs, i - 1)))
+    def repeated(column: str, key: Callable[[Column], Column]) -> Column:
+        """The entries of a sorted array whose key the one before or after has too."""
+        entries = F.col(column)
+        same = lambda x, i: F.coalesce(key(F.get(entries, i)) == key(x), F.lit(False))
+        return F.filter(entries, lambda x, i: same(x, i + 1) | ((i > 0) & same(x, i - 1)))
 
-    places = F.sort_array(F.transform(F.filter(runs, repeats), lambda x: x.bitwiseAND(low)))
-    counted = counted.withColumn("_count_places", places)
+    runs = F.transform(F.sequence(F.lit(0), F.greatest(n - 3, F.lit(0))), lambda i: hashed(i).bitwiseAND(F.bitwise_not(low)).bitwiseOR(i.cast("long")))
+    counted = counted.withColumn("_count_runs", F.when(n >= 3, F.sort_array(runs)))
+    likely = repeated("_count_runs", lambda x: x.bitwiseAND(F.bitwise_not(low)))
+    whole = lambda x: F.struct(hashed(place(x).cast("int")).alias("hash"), place(x).alias("place"))
+    counted = counted.withColumn("_count_runs", F.sort_array(F.transform(likely, whole)))
+    counted = counted.withColumn("_count_places", F.sort_array(repeated("_count_runs", lambda x: x["hash"])["place"]))
     places = F.col("_count_places")
     covered = F.aggregate(
         F.transform(places, lambda x, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get(places, i + 1) - x, F.lit(3).cast("long")))),

@@ -97,6 +97,24 @@ def test_lines_stand_or_fall_by_themselves(spark):
     assert [(x.text, x.accepted) for x in found] == [(good, True), ("", False), (good, True), ("", True), (None, True)]
 
 
+@pytest.mark.parametrize("line, stays", [
+    ("Startseite", False), ("Mentions légales", False), ("» MENÚ «", False), ("Alle Rechte vorbehalten.", False), ("© 2020 Tous droits réservés", False),
+    ("Die Startseite der Zeitung wurde neu gestaltet.", True), ("Les conditions générales de la vie ont changé.", True), ("El menú era excelente.", True),
+])
+def test_menus_and_notices_go_in_any_language(spark, line, stays):
+    found = clean_lines(spark.createDataFrame([(line,)], "text string")).first()
+    assert found.text == (line if stays else "")
+
+
+def test_runs_whose_hashes_agree_in_part_are_not_repeats(spark):
+    """Two runs of three with hashes equal in their first 48 bits, found by search, in a text long enough for its places to take the other 16."""
+    text = "13511593 x y " + " ".join(f"w{i}" for i in range(60_000)) + " 43909722 x y end w5 w6 w7 end"
+    first, second = spark.range(1).select(*[F.xxhash64(F.lit(x), F.lit("x"), F.lit("y")) for x in ("13511593", "43909722")]).first()
+    assert first != second and first >> 16 == second >> 16
+    found = text_statistics(spark.createDataFrame([(text,)], "text string")).first()
+    assert (found.n_words, found.n_repeat_words) == (60_011, 6)
+
+
 def test_packing_holds_every_token_once_and_pads_nothing(docs, rows):
     folder = os.environ["TOKENIZER_DIR"]
     public = PublicTokenizer.from_file(f"{folder}/byte_bpe_50k.json")
@@ -135,6 +153,15 @@ def test_languages_of_unseen_documents(spark, sf_small):
     assert right[0] >= 0.98 and right[1] >= 0 and right[2] <= 1
 
 
+def test_more_languages_than_a_mask_has_bits(spark):
+    """Seventy made-up languages, each with words of its own."""
+    pick = random.Random(2)
+    words = {f"l{i:02}": ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(30)] for i in range(70)}
+    texts = lambda: spark.createDataFrame([(" ".join(pick.choices(x, k=40)), lang) for lang, x in words.items()], "text string, lang string")
+    found = predict_language(texts(), fit_language_filters(texts())).collect()
+    assert [x.lang_pred for x in found] == [*words]
+
+
 def test_texts_without_letters_have_no_language(spark, nothing):
     known = spark.createDataFrame([("the cat and the dog", "en"), ("der Hund und die Katze", "de"), (None, "fr"), ("x", None)], "text string, lang string")
     filters = fit_language_filters(known)
