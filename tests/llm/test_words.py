@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from reelstats.llm import simhash
+from reelstats.llm import components, simhash
 from reelstats.llm.collocations import PIECES, count_phrases, mine_collocations
 from reelstats.llm.divergence import source_divergence
 from reelstats.llm.simhash import simhash_groups
@@ -71,6 +71,12 @@ def test_fingerprint_groups_are_those_of_all_pairs(docs, rows, most, monkeypatch
     assert len({x[2] for x in found}) < len({x[1] for x in found}) < len(found)
 
 
+def test_fingerprints_and_links_are_joined_without_holding_a_side_whole(spark):
+    prints, links = spark.range(9).toDF("print"), spark.createDataFrame([(1, 2), (2, 3)], "a long, b long")
+    for made in (simhash._shared_signatures(prints), components._closer(links)):
+        assert "Broadcast" not in made._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_rows_and_missing_ids_have_fingerprints(spark):
     rows = [(None, "a b c d"), (4, "a b c d"), (4, "a b c d"), (4, "other words here"), (None, "x y z"), (7, None), (9, "")]
     found = simhash_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
