@@ -49,6 +49,18 @@ def test_shared_audiences_at_other_thresholds(spark, percent):
     assert want and same_rows(audiences.shared_audience(rows, percent, users_above=5).collect(), want)
 
 
+def test_audiences_are_compared_in_blocks_and_no_pair_is_sent(spark, monkeypatch):
+    """Made-up audiences in many small blocks, whose pairs are counted in several goes."""
+    for name, value in {"MEMBERS": 200, "MOVIES": 8, "PAIRS": 50}.items():
+        monkeypatch.setattr(audiences, name, value)
+    sets = {m: set(range(m % 5, m % 5 + 6 + m % 20)) for m in range(70)}
+    found = audiences.shared_audience(spark.createDataFrame([(u, m, None, None) for m, x in sets.items() for u in x], RATINGS), users_above=5)
+    either = lambda a, b: len(sets[a] | sets[b])
+    pairs = [(a, b, len(sets[a] & sets[b])) for a in sets for b in sets if a < b]
+    assert same_rows(found.collect(), [(a, b, n, n / either(a, b)) for a, b, n in pairs if 5 * n >= either(a, b)])
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
 def test_monthly_audiences_are_near_the_exact_numbers(spark, request, which):
     tables_dir = request.getfixturevalue(which)
