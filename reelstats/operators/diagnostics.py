@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.operators.dealing import dealt
 from reelstats.operators.stats import movie_stats, title_by_movie
 
 
@@ -77,10 +78,9 @@ def repeat_reviews_by_user(ratings: DataFrame) -> DataFrame:
     (user, movie, rating) and then per pair. Nearly all pairs are unique, so
     rows are dealt out by pair once and both steps work on what is there.
     """
+    rows = ratings.where(F.col("movie_id").isNotNull()).select("user_id", "movie_id", "rating")
     per_value = (
-        ratings.where(F.col("movie_id").isNotNull())
-        .select("user_id", "movie_id", "rating")
-        .repartition("user_id", "movie_id")
+        dealt(rows, "user_id", "movie_id")
         .groupBy("user_id", "movie_id", "rating")
         .agg(F.count(F.lit(1)).alias("n"))
     )

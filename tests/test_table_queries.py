@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from reelstats.operators import dealing
 from reelstats.plans import table_queries as q
 from tests.oracle import duck_rows, same_rows
 
@@ -71,3 +72,10 @@ def test_approx_popularity_within_bound(spark, odd_dir, by):
         assert abs(est[key] - count) <= 0.02 * count
         if count < 50:
             assert est[key] == count
+
+
+def test_more_rows_are_dealt_out_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS", 100)
+    rows = dealing.dealt(spark.range(5000).selectExpr("id % 50 AS key"), "key")
+    assert rows.rdd.getNumPartitions() == 50
+    assert rows.groupBy("key").count().where("count = 100").count() == 50
