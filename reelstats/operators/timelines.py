@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.operators.dealing import dealt
+from reelstats.sources.storage import work_table
+
 #: Seconds in a stretch.
 WEEK, MONTH = 7 * 86400, 30 * 86400
 
@@ -25,24 +28,30 @@ def sittings(ratings: DataFrame, pause: int = 1800) -> DataFrame:
     (distinct ids). Rows without `ts` are left out. Rows of a user at the same
     second are in one sitting; a single rating is a sitting by itself.
     """
-    rows = ratings.where(F.col("ts").isNotNull()).select("user_id", "movie_id", "ts", _stretch(WEEK))
+    rows = ratings.where("user_id is not null and ts is not null").select("user_id", "movie_id", "ts", _stretch(WEEK))
     within = Window.partitionBy("user_id", "stretch").orderBy("ts")
-    earlier = Window.partitionBy("user_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    gap = F.col("ts") - F.lag("ts").over(within)
+    parts = dealt(rows, "user_id", "stretch").withColumn("begins", F.when(gap.isNull() | (gap > pause), F.col("ts")))
+    parts = parts.withColumn("start", F.max("begins").over(within)).groupBy("user_id", "stretch", "start").agg(
+        F.max("ts").alias("end"), F.count("*").alias("review_count"), F.count_distinct("movie_id").alias("movie_count")
+    )
+    parts = work_table(parts, "sittings-by-week")
 
-    ends = rows.groupBy("user_id", "stretch").agg(F.max("ts").alias("last"))
-    ends = ends.select("user_id", "stretch", F.max("last").over(earlier).alias("before"))
-    rows = rows.join(ends, ["user_id", "stretch"])
-    gap = F.col("ts") - F.coalesce(F.lag("ts").over(within), F.col("before"))
-    rows = rows.withColumn("start", F.when(gap.isNull() | (gap > pause), F.col("ts"))).drop("before")
+    # Only what lies near the edge of a stretch can go on in another one.
+    edge = (F.col("start") - F.col("stretch") * WEEK < pause) | ((F.col("stretch") + 1) * WEEK - F.col("end") <= pause)
+    by_time = Window.partitionBy("user_id").orderBy("start")
+    gap = F.col("start") - F.lag("end").over(by_time)
+    joined = parts.where(edge).withColumn("begins", F.when(gap.isNull() | (gap > pause), F.col("start")))
+    joined = joined.withColumn("sitting_start", F.max("begins").over(by_time))
+    joined = work_table(joined.withColumn("parts", F.count("*").over(Window.partitionBy("user_id", "sitting_start"))), "sittings-at-edges")
 
-    # A sitting may have begun in an earlier stretch: the last start there.
-    starts = rows.groupBy("user_id", "stretch").agg(F.max("start").alias("last"))
-    starts = starts.select("user_id", "stretch", F.max("last").over(earlier).alias("open"))
-    start = F.coalesce(F.max("start").over(within), F.col("open"))
-    rows = rows.join(starts, ["user_id", "stretch"]).select("user_id", "movie_id", "ts", start.alias("sitting_start"))
-    return rows.groupBy("user_id", "sitting_start").agg(
+    columns = ["user_id", F.col("start").alias("sitting_start"), F.col("end").alias("sitting_end"), "review_count", "movie_count"]
+    single = parts.where(~edge).select(*columns).unionByName(joined.where("parts = 1").select(*columns))
+    several = joined.where("parts > 1").select("user_id", "stretch", "start", "end", "sitting_start")
+    several = rows.join(several, ["user_id", "stretch"]).where("ts between start and end").groupBy("user_id", "sitting_start").agg(
         F.max("ts").alias("sitting_end"), F.count("*").alias("review_count"), F.count_distinct("movie_id").alias("movie_count")
-    ).select("user_id", "sitting_start", "sitting_end", "review_count", "movie_count")
+    )
+    return single.unionByName(several)
 
 
 def with_prior_average(ratings: DataFrame) -> DataFrame:

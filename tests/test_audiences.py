@@ -35,6 +35,15 @@ def test_sittings_go_on_across_weeks_and_end_after_a_pause(spark):
     assert found == [(1, week - 10, week + 1790, 3, 3), (1, week + 3591, week + 3591, 1, 1), (1, 2 * week - 3000, last, len(times) - 4, 3), (2, 5, 5, 1, 0)]
 
 
+def test_sittings_across_weeks_join_few_rows(spark):
+    """Each rating is put in order once; pauses may be longer than a week."""
+    day = 86400
+    rows = spark.createDataFrame([(1, i, None, x * day) for i, x in enumerate([0, 9, 18, 29, 30])], RATINGS)
+    found = timelines.sittings(rows, 10 * day)
+    assert sorted(tuple(x) for x in found.collect()) == [(1, 0, 18 * day, 3, 3), (1, 29 * day, 30 * day, 2, 2)]
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("percent", [20, 50, 90])
 def test_shared_audiences_at_other_thresholds(spark, percent):
     """Made-up audiences of which many lie right at a threshold, and a user who rated everything."""
