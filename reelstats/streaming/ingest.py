@@ -28,10 +28,16 @@ def start_rating_ingest(
     ratings_path: str,
     quarantine_path: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start ingesting rating CSV files from `source_dir`."""
+    """Start ingesting rating CSV files from `source_dir`.
+
+    Unless told otherwise, a batch takes up to one file for each task that can
+    run at once: a file by itself keeps a single task busy, and every batch has
+    a fixed cost.
+    """
+    max_files_per_trigger = max_files_per_trigger or spark.sparkContext.defaultParallelism
     stream = (
         spark.readStream.option("lineSep", "\n")
         .option("maxFilesPerTrigger", max_files_per_trigger)

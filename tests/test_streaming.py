@@ -159,3 +159,16 @@ def test_ingest_resumes_without_loss_or_duplicates(spark, odd_dir, tmp_path):
     bad = sorted(tuple(r) for r in ingest.quarantined_lines(spark, quarantine).collect())
     assert bad == sorted(tuple(r) for r in csv_lines.quarantine_rating_lines(expected_lines).collect())
     assert ("ratings-d.csv", 4, "1,73,NaN,900000000") in bad
+
+
+def test_waiting_files_are_taken_several_at_a_time(spark, tmp_path):
+    """Made-up files, of which each batch takes one for each task that can run at once."""
+    source, table = tmp_path / "src", tmp_path / "table"
+    source.mkdir()
+    tasks = spark.sparkContext.defaultParallelism
+    for i in range(tasks + 1):
+        (source / f"{i:03d}.csv").write_text(f"{i},1,4.0,9\n{i},2,,\n", encoding="utf-8")
+    ingest.start_rating_ingest(spark, str(source), str(table), str(tmp_path / "bad"), str(tmp_path / "ck")).awaitTermination()
+    assert len([x for x in os.listdir(table) if x.startswith("batch_id=")]) == 2
+    found = sorted(tuple(x)[:4] for x in ingest.ingested_ratings(spark, str(table)).collect())
+    assert found == [(f"{i:03d}.csv", n, i, n) for i in range(tasks + 1) for n in (1, 2)]
