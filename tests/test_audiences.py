@@ -133,3 +133,13 @@ def test_raters_are_weighed_as_by_plain_rounds_and_a_stopped_run_goes_on(spark,
     assert found.keys() == want.keys() and found[10**9] == (1, 4.0)
     assert all(found[u][0] == n and abs(found[u][1] - w) < 1e-9 for u, (n, w) in want.items())
     assert os.stat(f"{folder}/round=1").st_mtime_ns == first and os.path.exists(f"{folder}/round=4/scores")
+
+
+def test_rounds_send_a_number_for_each_user_and_block_and_leave_ratings_in_place(spark):
+    rows = [(user, movie, 1.0 + (user + movie) % 4, 0) for user in range(40) for movie in range(50)] * 2
+    blocks = reliability._Blocks(spark.createDataFrame(rows, RATINGS))
+    sent = blocks._sent(blocks.users, "users", 1)
+    assert sum(len(x) for _, (_, x) in sent.collect()) == 40 * blocks.side
+    assert sum(len(x[0]) for _, (_, x) in blocks.ratings.collect()) == len(rows)
+    assert sent.union(blocks.ratings).getNumPartitions() == blocks.side**2
+    blocks.close()
