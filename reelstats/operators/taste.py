@@ -13,6 +13,8 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelstats.operators import dealing
+
 LOWEST, HIGHEST = 0.5, 5.0
 #: Ratings at the mean that every movie and every user starts with.
 MOVIE_PRIOR, USER_PRIOR = 5, 25
@@ -38,7 +40,10 @@ def train(ratings: DataFrame, folder: str) -> None:
     movies.write.parquet(posixpath.join(folder, "movies"))
     movies, _, _ = load(spark, folder, users=False)
     rest = F.col("rating") - mean - F.col("movie_effect")
-    users = known.join(movies, "movie_id").groupBy("user_id").agg((F.sum(rest) / (F.count(F.lit(1)) + USER_PRIOR)).alias("user_effect"))
+    known = known.select("user_id", "movie_id", "rating")
+    parts = dealing.tasks(known)
+    known = dealing.joined(known, movies, "movie_id", "user_id", parts).repartition(parts, "user_id")
+    users = known.groupBy("user_id").agg((F.sum(rest) / (F.count(F.lit(1)) + USER_PRIOR)).alias("user_effect"))
     users.write.parquet(posixpath.join(folder, "users"))
 
 
@@ -91,16 +96,21 @@ def recommend(films: DataFrame, ratings: DataFrame, folder: str, count: int = 10
     listed = films.select("movie_id").distinct()
     places = _numbered(movies.join(listed, "movie_id", "left_semi"), posixpath.join(folder, "places"))
 
-    rated = ratings.select("user_id", "movie_id").distinct().join(places, "movie_id").select("user_id", "place")
+    rated = ratings.where("movie_id is not null").select("user_id", "movie_id")
+    parts = dealing.tasks(rated)
+    rated = dealing.joined(rated, places, "movie_id", "user_id", parts).select("user_id", "place")
     end = places.agg((F.coalesce(F.max("place"), F.lit(0)) + 1).alias("place")).first()[0]
     taken = rated.unionByName(users.select("user_id", F.lit(end).cast("long").alias("place")))
+    taken = taken.repartition(parts, "user_id").distinct()
     by_place = Window.partitionBy("user_id").orderBy("place")
     gaps = taken.select(
         "user_id", "place", (F.lag("place", 1, 0).over(by_place) + 1).alias("start"), F.row_number().over(by_place).alias("nth")
     ).withColumn("rank", F.col("start") - F.col("nth") + 1)  # of the gap's first movie
     gaps = gaps.where((F.col("start") < F.col("place")) & (F.col("rank") <= count))
     last = F.least(F.col("place") - 1, F.col("start") + count - F.col("rank"))
-    chosen = gaps.select("user_id", "start", "rank", F.explode(F.sequence("start", last)).alias("place"))
-    return chosen.join(places, "place").join(users, "user_id").select(
-        "user_id", (F.col("rank") + F.col("place") - F.col("start")).cast("int").alias("rank"), "movie_id", _expected(mean).alias("predicted_rating")
-    )
+    chosen = gaps.join(users, "user_id").select("user_id", "user_effect", "start", "rank", F.explode(F.sequence("start", last)).alias("place"))
+    chosen = chosen.select("user_id", "user_effect", "place", (F.col("rank") + F.col("place") - F.col("start")).cast("int").alias("rank"))
+    chosen.write.parquet(posixpath.join(folder, "chosen"))
+    chosen = spark.read.schema(chosen.schema).parquet(posixpath.join(folder, "chosen"))
+    chosen = dealing.joined(chosen, places, "place", "user_id", dealing.tasks(chosen))  # most users get the same few movies
+    return chosen.select("user_id", "rank", "movie_id", _expected(mean).alias("predicted_rating"))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from reelstats.operators import taste
+from reelstats.operators import dealing, taste
 from reelstats.plans import list_queries as q
 from tests.oracle import duck_rows, same_rows
 
@@ -72,3 +73,13 @@ def test_suggestions_for_few_movies(spark, tmp_path):
     assert taste.recommend(films, ratings.limit(0), str(tmp_path / "b")).collect() == []
     unknown = taste.predict(spark.createDataFrame([(7, 7)], "user_id long, movie_id long"), str(tmp_path / "b" / "model")).collect()
     assert [r[:] for r in unknown] == [(7, 7, 2.75)]
+
+
+def test_rows_of_a_frequent_key_are_joined_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS", 100)
+    rows = spark.range(2000).select(F.col("id").alias("user_id"), F.when(F.col("id") < 1900, 7).otherwise(F.col("id")).alias("movie_id"))
+    movies = spark.range(1950).select(F.col("id").alias("movie_id"), (F.col("id") * 2).alias("twice"))
+    got = dealing.joined(rows, movies, "movie_id", "user_id", 20, "left").withColumn("part", F.spark_partition_id()).collect()
+    want = [(7 if x < 1900 else x, x) for x in range(2000)]
+    assert sorted(((r.movie_id, r.user_id, r.twice) for r in got), key=lambda x: x[1]) == [(m, u, m * 2 if m < 1950 else None) for m, u in want]
+    assert max(Counter(r.part for r in got).values()) < 1000
