@@ -63,8 +63,10 @@ def _expected(mean: float) -> Column:
 def predict(pairs: DataFrame, folder: str) -> DataFrame:
     """``predicted_rating`` for each distinct (user_id, movie_id) by a stored model; unknown ones count as average."""
     movies, users, mean = load(pairs.sparkSession, folder)
-    pairs = pairs.select("user_id", "movie_id").distinct()
-    return pairs.join(movies, "movie_id", "left").join(users, "user_id", "left").select(
+    pairs = pairs.select("user_id", "movie_id")
+    parts = dealing.tasks(pairs)
+    pairs = dealing.joined(pairs, movies, "movie_id", "user_id", parts, "left").repartition(parts, "user_id").distinct()
+    return pairs.join(users, "user_id", "left").select(
         "user_id", "movie_id", _expected(mean).alias("predicted_rating")
     )
 

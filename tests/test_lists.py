@@ -83,3 +83,12 @@ def test_rows_of_a_frequent_key_are_joined_in_several_tasks(spark, monkeypatch):
     want = [(7 if x < 1900 else x, x) for x in range(2000)]
     assert sorted(((r.movie_id, r.user_id, r.twice) for r in got), key=lambda x: x[1]) == [(m, u, m * 2 if m < 1950 else None) for m, u in want]
     assert max(Counter(r.part for r in got).values()) < 1000
+
+
+def test_many_predictions_for_one_movie_are_made_in_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS", 100)
+    taste.train(spark.createDataFrame([(1, 7, 4.0), (2, 8, 2.0)], "user_id long, movie_id long, rating double"), str(tmp_path / "model"))
+    pairs = spark.range(2000).select(F.col("id").alias("user_id"), F.lit(7).cast("long").alias("movie_id"))
+    got = taste.predict(pairs.union(pairs), str(tmp_path / "model")).withColumn("part", F.spark_partition_id()).collect()
+    assert len(got) == len({r.user_id for r in got}) == 2000
+    assert max(Counter(r.part for r in got).values()) < 500
