@@ -29,10 +29,11 @@ def joined(rows: DataFrame, table: DataFrame, key: str, spread: str, parts: int,
     """``rows`` joined to ``table``, which has each ``key`` once, in ``parts`` tasks of like size.
 
     Rows of a key that alone would fill a task are split by ``spread``, and each
-    share meets a copy of the key's row. Finding such keys reads ``rows`` once.
+    share meets a copy of the key's row. Finding such keys, fewer than ``parts``,
+    reads ``rows`` twice.
     """
-    n = F.col("count")
-    frequent = rows.groupBy(key).count().where((n > ROWS) & F.col(key).isNotNull()).select(key, F.ceil(n / ROWS).cast("int")).collect()
+    n, full = F.col("count"), max(1, -(-rows.count() // parts))
+    frequent = rows.groupBy(key).count().where((n > full) & F.col(key).isNotNull()).select(key, F.ceil(n / full).cast("int")).collect()
     frequent = rows.sparkSession.createDataFrame(frequent, StructType([rows.schema[key], StructField("shares", IntegerType())]))
     shares = F.coalesce("shares", F.lit(1))
     share = F.pmod(F.xxhash64(spread), shares).cast("int")
